@@ -53,11 +53,3 @@ def hourly_word_counts_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = _feed(spark, data_dir).filter(F.col("value").isNotNull())
     words = feed.select(floor_to_hour("ts").alias("window_start"), F.explode(tokens("value")).alias("word"))
     return words.groupBy("window_start", "word").agg(F.count(F.lit(1)).alias("count"))
-
-
-HOURLY_WORD_COUNTS_SQL = f"""WITH {WORD_TOKENS}
-SELECT date_trunc('hour', ts) AS window_start, word, count(*) AS count FROM word_tokens GROUP BY ALL"""
-
-STREAM_WORD_COUNT_SQL = f"""WITH {WORD_TOKENS}
-SELECT make_timestamptz(CAST(floor(epoch_us(ts) / 2000000) * 2000000 AS BIGINT)) AS batch_start, word, count(*) AS count
-FROM word_tokens GROUP BY ALL"""
