@@ -7,6 +7,12 @@ never matters.  A delete masks the put cells of its key that it covers and
 that are older: a row delete (family and qualifier null) covers every cell, a
 family delete (qualifier null) that family, a column delete one cell.
 
+Cells are identified by (row_key, family, qualifier) even where the log
+leaves family or qualifier null; a put's value is taken as written, null
+included.  A delete's scope comes from its nulls alone.  Should one mutation
+write a cell twice with different values, `value_rank` picks one the same
+way everywhere: a non-null value over null, then the greater value.
+
 Every result is built from aggregates keyed by cell, family or row key, each
 with map-side partial aggregation, so a hot row key costs one partial row per
 task rather than one oversized task.  Identical copies of a mutation do not
@@ -22,6 +28,15 @@ CELL = ["row_key", "family", "qualifier"]
 
 
 
+def value_rank(*order: str):
+    """Ordering that picks one value deterministically: `order` first (nulls lowest),
+    then a non-null value over null, then the greater value."""
+    parts = []
+    for name in order:
+        parts += [F.col(name).isNotNull(), F.col(name)]
+    return F.struct(*parts, F.col("value").isNotNull(), F.col("value"))
+
+
 def is_put():
     return F.col("op") == "put"
 
@@ -39,7 +54,7 @@ def is_family_delete():
 
 
 def is_column_delete():
-    return is_delete() & F.col("qualifier").isNotNull()
+    return is_delete() & F.col("family").isNotNull() & F.col("qualifier").isNotNull()
 
 
 def _delete_marks(log: DataFrame):
@@ -50,9 +65,9 @@ def _delete_marks(log: DataFrame):
 
 def latest_row_state(log: DataFrame) -> DataFrame:
     """Live cells: row_key, family, qualifier, value, seq of the latest unmasked put."""
-    cell_rows = log.filter(F.col("qualifier").isNotNull() & (is_put() | is_column_delete()))
+    cell_rows = log.filter(is_put() | is_column_delete())
     per_cell = cell_rows.groupBy(*CELL).agg(
-        F.max_by("value", F.when(is_put(), F.col("seq"))).alias("value"),
+        F.max_by("value", F.when(is_put(), value_rank("seq"))).alias("value"),
         F.max(F.when(is_put(), F.col("seq"))).alias("seq"),
         F.max(F.when(is_column_delete(), F.col("seq"))).alias("col_del"),
     ).filter(F.col("seq").isNotNull())
@@ -88,8 +103,9 @@ def profile_value_counts(state: DataFrame) -> DataFrame:
 
 def flatten_rows(state: DataFrame) -> DataFrame:
     """Per row key, qualifier to value; the family sorting last wins a shared qualifier."""
-    return state.groupBy("row_key", F.col("qualifier").alias("field")).agg(
-        F.max_by("value", "family").alias("value")
+    named = state.filter(F.col("qualifier").isNotNull())
+    return named.groupBy("row_key", F.col("qualifier").alias("field")).agg(
+        F.max_by("value", value_rank("family")).alias("value")
     )
 
 

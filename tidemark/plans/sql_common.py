@@ -49,7 +49,7 @@ current_profiles AS (
 LATEST_ROW_STATE = r"""
 lrs_cells AS (
   SELECT row_key, family, qualifier,
-         arg_max(value, seq) FILTER (WHERE op = 'put') AS value,
+         arg_max_null(value, (seq, value IS NOT NULL, value)) FILTER (WHERE op = 'put') AS value,
          max(seq) FILTER (WHERE op = 'put') AS seq
   FROM lrs_log WHERE op = 'put' GROUP BY ALL
 ), lrs_dels AS (
@@ -64,8 +64,8 @@ lrs_cells AS (
 
 INDEX_STATE = r"""
 idx_fields AS (
-  SELECT row_key, qualifier, arg_max(value, (seq, family)) AS value, max(seq) AS put_seq
-  FROM idx_log WHERE op = 'put' GROUP BY ALL
+  SELECT row_key, qualifier, arg_max_null(value, (seq, family IS NOT NULL, family, value IS NOT NULL, value)) AS value, max(seq) AS put_seq
+  FROM idx_log WHERE op = 'put' AND qualifier IS NOT NULL GROUP BY ALL
 ), idx_dels AS (
   SELECT row_key, max(seq) AS last_delete FROM idx_log WHERE op = 'delete' GROUP BY ALL
 ), index_state AS (

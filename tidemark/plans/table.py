@@ -93,8 +93,8 @@ def cells_to_document(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.cells_to_document(_log(spark, data_dir))
 
 
-CELLS_TO_DOCUMENT_SQL = """SELECT row_key, seq, qualifier AS field, arg_max(value, family) AS value
-FROM cell_mutations WHERE op = 'put' GROUP BY ALL"""
+CELLS_TO_DOCUMENT_SQL = """SELECT row_key, seq, qualifier AS field, arg_max_null(value, (family IS NOT NULL, family, value IS NOT NULL, value)) AS value
+FROM cell_mutations WHERE op = 'put' AND qualifier IS NOT NULL GROUP BY ALL"""
 
 
 def mutations_to_actions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +105,7 @@ MUTATIONS_TO_ACTIONS_SQL = f"""WITH m AS (SELECT row_key, seq, bool_or(op = 'del
 d AS (SELECT row_key, seq, map_from_entries(list(struct_pack(k := field, v := value))) AS doc
       FROM ({CELLS_TO_DOCUMENT_SQL}) GROUP BY ALL)
 SELECT m.row_key AS doc_id, m.seq, CASE WHEN del THEN 'delete' ELSE 'upsert' END AS action,
-       CASE WHEN del THEN NULL ELSE d.doc END AS doc
+       CASE WHEN del THEN NULL ELSE coalesce(d.doc, map_from_entries([]::STRUCT(k VARCHAR, v VARCHAR)[])) END AS doc
 FROM m LEFT JOIN d USING (row_key, seq)"""
 
 
@@ -158,7 +158,8 @@ def index_table_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 INDEX_TABLE_DIVERGENCE_SQL = f"""WITH lrs_log AS (SELECT * FROM cell_mutations), idx_log AS (SELECT * FROM cell_mutations),
 {LATEST_ROW_STATE}, {INDEX_STATE},
-tv AS (SELECT row_key, qualifier AS field, arg_max(value, family) AS table_value FROM latest_row_state GROUP BY ALL),
+tv AS (SELECT row_key, qualifier AS field, arg_max_null(value, (family IS NOT NULL, family, value IS NOT NULL, value)) AS table_value
+       FROM latest_row_state WHERE qualifier IS NOT NULL GROUP BY ALL),
 iv AS (SELECT doc_id AS row_key, field, value AS index_value FROM index_state)
 SELECT row_key, field, table_value, index_value FROM tv FULL OUTER JOIN iv USING (row_key, field)
 WHERE table_value IS DISTINCT FROM index_value"""
@@ -230,10 +231,10 @@ def cell_version_history(spark: SparkSession, data_dir: str, rows_per_bucket: in
         bucketed = ordered.with_order_buckets(both, "seq", rows_per_bucket)
         nxt = ordered.suffix_min_after(bucketed, keys, "seq", "_event", "_next")
         found = nxt.filter(F.col("_event").isNull()).select(*keys, "seq", "_next")
-        part = probes.join(found, [*keys, "seq"], "left").select(*C.CELL, "seq", "_next")
+        part = ordered.null_safe_join(probes, found, [*keys, "seq"]).select(*C.CELL, "seq", "_next")
         ends = part if ends is None else ends.unionByName(part)
     to_seq = ends.groupBy(*C.CELL, "seq").agg(F.min("_next").alias("valid_to_seq"))
-    return puts.join(to_seq, [*C.CELL, "seq"], "left").select(
+    return ordered.null_safe_join(puts, to_seq, [*C.CELL, "seq"]).select(
         *C.CELL, F.col("seq").alias("valid_from_seq"), "valid_to_seq", "value"
     )
 
@@ -242,9 +243,10 @@ CELL_VERSION_HISTORY_SQL = """WITH l AS (SELECT DISTINCT row_key, seq, op, famil
 p AS (SELECT * FROM l WHERE op = 'put'),
 e AS (SELECT p.row_key, p.family, p.qualifier, p.seq,
         (SELECT min(x.seq) FROM l x WHERE x.row_key = p.row_key AND x.seq > p.seq AND (
-            (x.op = 'put' AND x.family = p.family AND x.qualifier = p.qualifier)
+            (x.op = 'put' AND x.family IS NOT DISTINCT FROM p.family AND x.qualifier IS NOT DISTINCT FROM p.qualifier)
          OR (x.op = 'delete' AND (x.family IS NULL OR (x.family = p.family AND (x.qualifier IS NULL OR x.qualifier = p.qualifier))))))
         AS valid_to_seq
       FROM (SELECT DISTINCT row_key, family, qualifier, seq FROM p) p)
 SELECT p.row_key, p.family, p.qualifier, p.seq AS valid_from_seq, e.valid_to_seq, p.value
-FROM p JOIN e USING (row_key, family, qualifier, seq)"""
+FROM p JOIN e ON p.row_key = e.row_key AND p.family IS NOT DISTINCT FROM e.family
+  AND p.qualifier IS NOT DISTINCT FROM e.qualifier AND p.seq = e.seq"""
