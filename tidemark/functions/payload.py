@@ -14,17 +14,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # JSON white space: space, tab, carriage return, line feed.
-BLANK_PATTERN = r"^[ \t\r\n]*$"
-OBJECT_TEXT_PATTERN = r"(?s)^[ \t\r\n]*\{.*\}[ \t\r\n]*$"
+JSON_WHITESPACE = " \t\r\n"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_blank(value: Column | str) -> Column:
-    v = _col(value)
-    return v.isNull() | v.rlike(BLANK_PATTERN)
+def stripped(value: Column | str) -> Column:
+    """The payload without surrounding JSON white space."""
+    return F.btrim(_col(value), F.lit(JSON_WHITESPACE))
+
+
+def is_blank(stripped_text: Column) -> Column:
+    """True for a null payload or one of white space only (given its stripped text)."""
+    return stripped_text.isNull() | (stripped_text == "")
 
 
 def parse(value: Column | str) -> Column:
@@ -32,9 +36,9 @@ def parse(value: Column | str) -> Column:
     return F.try_parse_json(_col(value))
 
 
-def is_object(value: Column | str, parsed: Column) -> Column:
+def is_object(stripped_text: Column, parsed: Column) -> Column:
     """True when the payload is exactly one JSON object."""
-    return parsed.isNotNull() & _col(value).rlike(OBJECT_TEXT_PATTERN)
+    return parsed.isNotNull() & stripped_text.startswith("{") & stripped_text.endswith("}")
 
 
 def field(parsed: Column, name: str) -> Column:

@@ -29,12 +29,16 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
 
 def decode_json_records(messages: DataFrame, fields=USER_FIELDS) -> DataFrame:
     """Add `corrupt` and one string column per field from the JSON payload."""
-    out = messages.withColumn("_v", P.parse("value")).withColumn("_blank", P.is_blank("value"))
-    out = out.withColumn("_object", ~F.col("_blank") & P.is_object("value", F.col("_v")))
+    # The parse runs in a one-row generator: filters on the decoded fields can
+    # then stop above it instead of being pushed down with the parse copied
+    # into every predicate that reads a field.
+    parsed = F.inline(F.array(F.struct(P.parse("value").alias("_v"), P.stripped("value").alias("_t"))))
+    out = messages.select("*", parsed).withColumn("_blank", P.is_blank(F.col("_t")))
+    out = out.withColumn("_object", ~F.col("_blank") & P.is_object(F.col("_t"), F.col("_v")))
     out = out.withColumn("corrupt", ~F.col("_blank") & ~F.col("_object"))
     for name in fields:
         out = out.withColumn(name, F.when(F.col("_object"), P.field(F.col("_v"), name)))
-    return out.drop("_v", "_object")
+    return out.drop("_v", "_t", "_object")
 
 
 def screen_payloads(messages: DataFrame, fields=USER_FIELDS, key_field: str = "id") -> DataFrame:

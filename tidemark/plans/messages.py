@@ -102,7 +102,8 @@ WHERE valid AND msg_key IS NOT NULL AND msg_key <> id"""
 def payload_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-level member names and JSON types of object payloads, with message counts."""
     msgs = M.distinct_messages(_messages(spark, data_dir)).select("value")
-    parsed = msgs.withColumn("_v", P.parse("value")).filter(P.is_object("value", F.col("_v")))
+    parsed = msgs.select("value", F.inline(F.array(F.struct(P.parse("value").alias("_v"), P.stripped("value").alias("_t")))))
+    parsed = parsed.filter(P.is_object(F.col("_t"), F.col("_v")))
     members = parsed.select(F.explode(F.variant_get("_v", "$", "map<string,variant>")).alias("field", "member"))
     typed = members.select("field", P.json_type(F.schema_of_variant("member")).alias("json_type"))
     return typed.groupBy("field", "json_type").agg(F.count(F.lit(1)).alias("messages"))
