@@ -43,6 +43,7 @@ CASES = {
     "top_changed_keys": (table.top_changed_keys, table.TOP_CHANGED_KEYS_SQL),
     "out_of_order_mutations": (table.out_of_order_mutations, table.OUT_OF_ORDER_MUTATIONS_SQL),
     "cell_version_history": (table.cell_version_history, table.CELL_VERSION_HISTORY_SQL),
+    "state_after_each_hour": (table.state_after_each_hour, table.STATE_AFTER_EACH_HOUR_SQL),
     "batch_offset_ranges": (offsets.batch_offset_ranges, offsets.BATCH_OFFSET_RANGES_SQL),
     "committed_offsets": (offsets.committed_offsets, offsets.COMMITTED_OFFSETS_SQL),
     "consumer_lag": (offsets.consumer_lag, offsets.CONSUMER_LAG_SQL),

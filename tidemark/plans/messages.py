@@ -161,3 +161,10 @@ def distinct_users_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DISTINCT_USERS_PER_HOUR_SQL = f"""WITH {SCREENED_USER_MESSAGES}
 SELECT date_trunc('hour', ts) AS hour, count(DISTINCT id) AS users FROM screened WHERE valid GROUP BY ALL"""
+
+
+def ingest_volume_anomalies(spark: SparkSession, data_dir: str, threshold: float = 3.5) -> DataFrame:
+    """Hours in which a user-topic partition's message volume leaves its normal range."""
+    from tidemark.operators.anomalies import hourly_volume, volume_anomalies
+
+    return volume_anomalies(hourly_volume(_messages(spark, data_dir)), threshold=threshold)

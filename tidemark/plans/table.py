@@ -250,3 +250,46 @@ e AS (SELECT p.row_key, p.family, p.qualifier, p.seq,
 SELECT p.row_key, p.family, p.qualifier, p.seq AS valid_from_seq, e.valid_to_seq, p.value
 FROM p JOIN e ON p.row_key = e.row_key AND p.family IS NOT DISTINCT FROM e.family
   AND p.qualifier IS NOT DISTINCT FROM e.qualifier AND p.seq = e.seq"""
+
+
+PERIOD_START = "2026-03-01 00:00:00"
+PERIOD_HOURS = 168
+
+
+def state_after_each_hour(
+    spark: SparkSession, data_dir: str, start: str = PERIOD_START, hours: int = PERIOD_HOURS
+) -> DataFrame:
+    """Keyed-table and index sizes at the end of each hour of the period."""
+    import datetime as dt
+
+    from tidemark.operators.history import state_after_each_hour as sizes
+
+    begin = dt.datetime.fromisoformat(start).replace(tzinfo=dt.timezone.utc)
+    start_us = int(begin.timestamp()) * 1_000_000
+    return sizes(_log(spark, data_dir), start_us, hours)
+
+
+STATE_AFTER_EACH_HOUR_SQL = """WITH hours AS (
+  SELECT TIMESTAMPTZ '2026-03-01 00:00:00+00' + (i + 1) * INTERVAL 1 HOUR AS hour_end FROM range(168) t(i)),
+p AS (SELECT h.hour_end, m.* FROM hours h JOIN cell_mutations m ON m.ts < h.hour_end),
+cell AS (SELECT hour_end, row_key, family, qualifier, max(seq) AS ps FROM p WHERE op = 'put' GROUP BY ALL),
+rd AS (SELECT hour_end, row_key, max(seq) AS d FROM p WHERE op = 'delete' AND family IS NULL GROUP BY ALL),
+fd AS (SELECT hour_end, row_key, family, max(seq) AS d FROM p
+       WHERE op = 'delete' AND family IS NOT NULL AND qualifier IS NULL GROUP BY ALL),
+cd AS (SELECT hour_end, row_key, family, qualifier, max(seq) AS d FROM p
+       WHERE op = 'delete' AND family IS NOT NULL AND qualifier IS NOT NULL GROUP BY ALL),
+live AS (
+  SELECT c.hour_end, c.row_key FROM cell c
+  LEFT JOIN rd ON rd.hour_end = c.hour_end AND rd.row_key = c.row_key
+  LEFT JOIN fd ON fd.hour_end = c.hour_end AND fd.row_key = c.row_key AND fd.family = c.family
+  LEFT JOIN cd ON cd.hour_end = c.hour_end AND cd.row_key = c.row_key AND cd.family = c.family AND cd.qualifier = c.qualifier
+  WHERE c.ps > greatest(coalesce(rd.d, -1), coalesce(fd.d, -1), coalesce(cd.d, -1))),
+fld AS (SELECT hour_end, row_key, qualifier, max(seq) AS ps FROM p WHERE op = 'put' AND qualifier IS NOT NULL GROUP BY ALL),
+ad AS (SELECT hour_end, row_key, max(seq) AS d FROM p WHERE op = 'delete' GROUP BY ALL),
+lf AS (SELECT f.hour_end, f.row_key FROM fld f LEFT JOIN ad ON ad.hour_end = f.hour_end AND ad.row_key = f.row_key
+       WHERE f.ps > coalesce(ad.d, -1)),
+a AS (SELECT hour_end, count(DISTINCT row_key) AS live_keys, count(*) AS live_cells FROM live GROUP BY ALL),
+b AS (SELECT hour_end, count(DISTINCT row_key) AS documents, count(*) AS fields FROM lf GROUP BY ALL)
+SELECT h.hour_end, coalesce(a.live_keys, 0) AS live_keys, coalesce(a.live_cells, 0) AS live_cells,
+       coalesce(b.documents, 0) AS documents, coalesce(b.fields, 0) AS fields
+FROM hours h LEFT JOIN a USING (hour_end) LEFT JOIN b USING (hour_end)"""
