@@ -88,3 +88,31 @@ def test_keyed_upsert_seq_orders_messages_of_an_id(spark, sf_small):
         assert seqs == sorted(seqs)
     two = puts.groupBy("seq").count().filter("count <> 2").count()
     assert two == 0
+
+
+def test_rows_to_json_round_trip(spark, sf_small):
+    import json
+
+    from tidemark.plans.table import rows_to_json
+
+    got = rows_to_json(spark, sf_small).collect()
+    cells = {(r["row_key"], r["family"], r["qualifier"]): r for r in read_table(spark, sf_small, "table_cells").collect()}
+    assert len(got) == len(cells)
+    for r in got:
+        obj = json.loads(r["json"])
+        src = cells[(r["row_key"], r["family"], r["qualifier"])]
+        assert obj == {k: src[k] for k in ["row_key", "family", "qualifier", "value", "seq"] if src[k] is not None}
+        assert isinstance(obj["seq"], int)
+
+
+def test_rows_to_json_escapes(spark):
+    import json
+
+    from tidemark.functions.render import row_json
+
+    # Made-up values with quotes, backslashes, non-ASCII text and a null.
+    rows = [("k\"1", "cf1", "na\\me", "Zoë «q» 李", 5), ("k2", "cf2", "sex", None, 6)]
+    df = spark.createDataFrame(rows, "row_key string, family string, qualifier string, value string, seq bigint")
+    out = [json.loads(r[0]) for r in df.select(row_json(df.columns)).collect()]
+    assert out[0] == dict(zip(df.columns, rows[0]))
+    assert out[1] == {"row_key": "k2", "family": "cf2", "qualifier": "sex", "seq": 6}

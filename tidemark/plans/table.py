@@ -293,3 +293,11 @@ b AS (SELECT hour_end, count(DISTINCT row_key) AS documents, count(*) AS fields
 SELECT h.hour_end, coalesce(a.live_keys, 0) AS live_keys, coalesce(a.live_cells, 0) AS live_cells,
        coalesce(b.documents, 0) AS documents, coalesce(b.fields, 0) AS fields
 FROM hours h LEFT JOIN a USING (hour_end) LEFT JOIN b USING (hour_end)"""
+
+
+def rows_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each snapshot cell with its whole row rendered as one JSON object (null members omitted)."""
+    from tidemark.functions.render import row_json
+
+    cells = read_table(spark, data_dir, "table_cells")
+    return cells.select("row_key", "family", "qualifier", row_json(["row_key", "family", "qualifier", "value", "seq"]).alias("json"))
