@@ -215,7 +215,12 @@ def cell_version_history(spark: SparkSession, data_dir: str, rows_per_bucket: in
     three event scopes (cell, family, row) is found with a bounded ordered scan over probes (the
     puts) and events of that kind in the same group.
     """
-    log = _log(spark, data_dir).select("row_key", "seq", "op", "family", "qualifier", "value").distinct()
+    from tidemark.session import checkpoint_root
+
+    checkpoint_root(spark)
+    # The de-duplicated log feeds three ordered scans; a reliable checkpoint
+    # in the shared folder keeps them from repeating the shuffle.
+    log = _log(spark, data_dir).select("row_key", "seq", "op", "family", "qualifier", "value").distinct().checkpoint()
     puts = log.filter(C.is_put()).select(*C.CELL, "seq", "value")
     probes = puts.select(*C.CELL, "seq")
     ends = None
