@@ -100,3 +100,25 @@ def test_screen_keeps_columns_and_needs_no_udf(spark):
     plan = screen_payloads(df)._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert F is not None
+
+
+from hypothesis import HealthCheck, given, settings  # noqa: E402
+from hypothesis import strategies as st  # noqa: E402
+
+
+def jvm_split_on_space(line: str) -> list[str]:
+    """A JVM `String.split(" ")`: trailing empty tokens removed, all-empty result becomes []."""
+    parts = line.split(" ")
+    while parts and parts[-1] == "":
+        parts.pop()
+    if line == "":
+        return [""]
+    return parts
+
+
+@settings(max_examples=60, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.text(alphabet=st.sampled_from(["a", "B", " ", "\t", " ", "　", "é"]), max_size=12), min_size=1, max_size=8))
+def test_tokens_match_jvm_split(spark, lines):
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "i int, line string")
+    got = {r["i"]: r["t"] for r in df.select("i", tokens("line").alias("t")).collect()}
+    assert got == {i: jvm_split_on_space(s) for i, s in enumerate(lines)}
