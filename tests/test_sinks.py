@@ -116,3 +116,34 @@ def test_rows_to_json_escapes(spark):
     out = [json.loads(r[0]) for r in df.select(row_json(df.columns)).collect()]
     assert out[0] == dict(zip(df.columns, rows[0]))
     assert out[1] == {"row_key": "k2", "family": "cf2", "qualifier": "sex", "seq": 6}
+
+
+def test_topic_writer_recovers_lost_end_offsets(spark, sf_small, scratch):
+    """A batch published before a crash, without its end offsets, is completed on rerun."""
+    from tidemark.streaming import ledger as L
+
+    log = read_table(spark, sf_small, "cell_mutations")
+    first, second = log.filter("batch_id % 2 = 0"), log.filter("batch_id % 2 = 1")
+    topic_dir = f"{scratch}/t"
+    original = L.commit
+
+    def lost(*a, **k):
+        raise RuntimeError("crash before recording ends")
+
+    L.commit = lost
+    try:
+        try:
+            pipelines.changed_key_batch(first, 0, topic_dir, 3)
+        except RuntimeError:
+            pass
+    finally:
+        L.commit = original
+    pipelines.changed_key_batch(first, 0, topic_dir, 3)
+    pipelines.changed_key_batch(second, 1, topic_dir, 3)
+    msgs = read_published(spark, topic_dir, pipelines.TOPIC_SCHEMA).collect()
+    by_part = {}
+    for m in msgs:
+        by_part.setdefault(m["partition_id"], []).append(m["msg_offset"])
+    for offs in by_part.values():
+        assert sorted(offs) == list(range(len(offs)))
+    assert len(msgs) == changed_key_feed(log).count()
