@@ -23,8 +23,14 @@ USER_CELLS = [("cf1", "name", "name"), ("cf2", "sex", "sex")]
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per message; copies share the message key and are identical."""
-    return messages.dropDuplicates(MESSAGE_KEY)
+    """One row per message.
+
+    Redelivered copies share the message key and are identical in every
+    column, so a whole-row `distinct` removes them.  It runs as a hash
+    aggregate on the row itself, where de-duplicating on the key alone would
+    need a sort-based aggregate carrying `first()` of every other column.
+    """
+    return messages.distinct()
 
 
 def decode_json_records(messages: DataFrame, fields=USER_FIELDS) -> DataFrame:
