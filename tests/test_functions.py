@@ -122,3 +122,22 @@ def test_tokens_match_jvm_split(spark, lines):
     df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "i int, line string")
     got = {r["i"]: r["t"] for r in df.select("i", tokens("line").alias("t")).collect()}
     assert got == {i: jvm_split_on_space(s) for i, s in enumerate(lines)}
+
+
+
+def test_time_buckets_ignore_session_zone(spark):
+    from tidemark.functions.time import floor_to_seconds, utc_timestamp
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = spark.range(1).select(
+            F.unix_micros(utc_timestamp("2026-03-04 00:00:00")).alias("t"),
+            F.unix_micros(floor_to_seconds(utc_timestamp("2026-03-04 05:17:59.5"), 3600)).alias("h"),
+            F.unix_micros(floor_to_seconds(utc_timestamp("2026-03-04 05:17:59+00:00"), 3)).alias("s"),
+        ).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert row["t"] == 1772582400000000
+    assert row["h"] == 1772582400000000 + 5 * 3600 * 1000000
+    assert row["s"] == 1772582400000000 + (5 * 3600 + 17 * 60 + 57) * 1000000

@@ -24,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.time import utc_timestamp
+
 CELL = ["row_key", "family", "qualifier"]
 
 
@@ -90,9 +92,13 @@ def state_from_snapshot_and_log(snapshot: DataFrame, log: DataFrame) -> DataFram
     return latest_row_state(snapshot_as_puts(snapshot).unionByName(log.select(*cols)))
 
 
-def state_as_of(log: DataFrame, as_of_ts) -> DataFrame:
-    """The table as it stood just before `as_of_ts` (mutations with ts < as_of_ts)."""
-    bound = F.lit(str(as_of_ts)).cast("timestamp") if not hasattr(as_of_ts, "_jc") else as_of_ts
+def state_as_of(log: DataFrame, as_of_ts: str) -> DataFrame:
+    """The table as it stood just before `as_of_ts`, a UTC timestamp text (mutations with ts < as_of_ts).
+
+    The bound is a literal, so the filter reaches the Parquet scan and skips
+    row groups written later.
+    """
+    bound = utc_timestamp(as_of_ts)
     return latest_row_state(log.filter(F.col("ts") < bound))
 
 

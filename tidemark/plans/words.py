@@ -43,13 +43,3 @@ def sink_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
 
 
 SINK_PREVIEW_SQL = TOP_WORDS_SQL.replace("LIMIT 100", "LIMIT 10")
-
-
-def hourly_word_counts_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word counts per tumbling UTC hour of producer time, computed in one batch."""
-    from tidemark.functions.time import floor_to_hour
-    from tidemark.functions.words import tokens
-
-    feed = _feed(spark, data_dir).filter(F.col("value").isNotNull())
-    words = feed.select(floor_to_hour("ts").alias("window_start"), F.explode(tokens("value")).alias("word"))
-    return words.groupBy("window_start", "word").agg(F.count(F.lit(1)).alias("count"))
