@@ -147,3 +147,17 @@ def test_topic_writer_recovers_lost_end_offsets(spark, sf_small, scratch):
     for offs in by_part.values():
         assert sorted(offs) == list(range(len(offs)))
     assert len(msgs) == changed_key_feed(log).count()
+
+
+def test_screen_payloads_writes_valid_and_rejects_apart(spark, sf_small, scratch):
+    import pytest
+
+    from tidemark.plans import messages
+
+    out = messages.screen_payloads(spark, sf_small, output_dir=f"{scratch}/screen")
+    rejects = spark.read.parquet(f"{scratch}/screen/rejects")
+    assert rejects.count() == out.filter("NOT valid").count()
+    assert {"value", "reason"} <= set(rejects.columns)
+    assert spark.read.parquet(f"{scratch}/screen/valid").count() == out.filter("valid").count()
+    with pytest.raises(ValueError):
+        messages.screen_payloads(spark, sf_small, output_dir=f"{scratch}/strict", strict=True)

@@ -38,10 +38,26 @@ DECODE_JSON_RECORDS_SQL = f"""WITH {SCREENED_USER_MESSAGES}
 SELECT partition_id, msg_offset, id, name, sex, corrupt FROM screened"""
 
 
-def screen_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return screened_messages(spark, data_dir).select(
-        "partition_id", "msg_offset", "valid", "reason", "id", "name", "sex"
+def screen_payloads(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
+    """Screened messages; valid records and rejects are also written apart under `output_dir`.
+
+    Without `output_dir` a new folder under the session's checkpoint root is
+    used.  In strict mode the first reject fails the job before any write.
+    """
+    from tidemark.session import work_dir
+
+    out = output_dir or work_dir(spark, "screen_payloads")
+    screened = screened_messages(spark, data_dir)
+    write_screened(screened, f"{out}/valid", f"{out}/rejects", strict)
+    valid = spark.read.parquet(f"{out}/valid").select(
+        "partition_id", "msg_offset", F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason"), "id", "name", "sex"
     )
+    rejects = spark.read.parquet(f"{out}/rejects").select("partition_id", "msg_offset", "value", "reason")
+    decoded = screened.select("partition_id", "msg_offset", "id", "name", "sex")
+    rejected = rejects.join(decoded, ["partition_id", "msg_offset"]).select(
+        "partition_id", "msg_offset", F.lit(False).alias("valid"), "reason", "id", "name", "sex"
+    )
+    return valid.unionByName(rejected)
 
 
 SCREEN_PAYLOADS_SQL = f"""WITH {SCREENED_USER_MESSAGES}
@@ -147,11 +163,13 @@ def profiles_json(profiles: DataFrame) -> DataFrame:
 
 
 def export_profiles_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Profiles as JSON documents; with `output_dir`, also written there as JSON lines."""
-    docs = profiles_json(current_profiles(spark, data_dir))
-    if output_dir is not None:
-        docs.select(F.col("json").alias("value")).write.mode("overwrite").text(output_dir)
-    return docs
+    """Profiles written as JSON lines to `output_dir` (a new work folder by default), read back as id, json."""
+    from tidemark.session import work_dir
+
+    out = output_dir or work_dir(spark, "export_profiles_json")
+    profiles_json(current_profiles(spark, data_dir)).select(F.col("json").alias("value")).write.mode("overwrite").text(out)
+    lines = spark.read.text(out)
+    return lines.select(F.get_json_object("value", "$.id").alias("id"), F.col("value").alias("json"))
 
 
 def distinct_users_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:

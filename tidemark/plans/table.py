@@ -66,17 +66,19 @@ SELECT family, qualifier, value, count(*) AS row_keys FROM latest_row_state GROU
 def upsert_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Snapshot cells with each id's latest valid profile upserted as cf1:name and cf2:sex.
 
-    With `output_dir`, the merged table is also written there as a new version
-    that replaces the previous one in a single rename.
+    The merged table is written to `output_dir` (a new work folder by
+    default) as a new version that replaces the previous one in a single
+    rename, and read back from there.
     """
+    from tidemark.session import work_dir
+    from tidemark.sinks.files import read_current, replace_table
+
     profiles = current_profiles(spark, data_dir)
     updates = M.records_to_cells(profiles).select("row_key", "family", "qualifier", "value")
     merged = C.upsert_cells(read_table(spark, data_dir, "table_cells"), updates)
-    if output_dir is not None:
-        from tidemark.sinks.files import replace_table
-
-        replace_table(merged, output_dir)
-    return merged
+    out = output_dir or work_dir(spark, "upsert_profiles")
+    replace_table(merged, out)
+    return read_current(spark, out)
 
 
 UPSERT_PROFILES_SQL = f"""WITH {SCREENED_USER_MESSAGES}, {CURRENT_PROFILES},
