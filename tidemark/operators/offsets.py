@@ -9,7 +9,7 @@ from where it was rewound to.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators import ordered
@@ -70,14 +70,16 @@ def overcommitted_partitions(ledger: DataFrame, ends: DataFrame) -> DataFrame:
     )
 
 
-def ledger_regressions(ledger: DataFrame) -> DataFrame:
+def ledger_regressions(ledger: DataFrame, rows_per_bucket: int = 2_000_000) -> DataFrame:
     """Commits whose until_offset is below that of the commit just before them.
 
-    The ledger holds one row per batch and partition, so a partition's history
-    is small next to the data it describes; a window over it is cheap.
+    A partition's commit history grows with every batch, so the "previous
+    commit" is found with a bucketed scan over commit time rather than one
+    window over the whole history.
     """
-    w = Window.partitionBy(*LEDGER_KEY).orderBy("committed_at", "batch_id")
-    prev = ledger.distinct().withColumn("prev_until_offset", F.lag("until_offset").over(w))
+    commits = ledger.distinct().withColumn("_at", F.unix_micros("committed_at"))
+    bucketed = ordered.with_order_buckets(commits, "_at", rows_per_bucket)
+    prev = ordered.previous_value(bucketed, LEDGER_KEY, ["_at", "batch_id", "until_offset"], "until_offset", "prev_until_offset")
     return prev.filter(F.col("until_offset") < F.col("prev_until_offset")).select(
         *LEDGER_KEY, "batch_id", "prev_until_offset", "until_offset"
     )
