@@ -21,7 +21,7 @@ MAD_SCALE = 1.4826  # makes the MAD comparable to a standard deviation for norma
 
 def hourly_volume(messages: DataFrame, keys=("partition_id",)) -> DataFrame:
     """keys, hour, messages: distinct messages per hour, zero-filled between first and last hour."""
-    distinct = messages.dropDuplicates(["topic", *keys, "msg_offset"])
+    distinct = messages.select("topic", *keys, "msg_offset", "ts").distinct()  # copies are identical
     counts = distinct.groupBy(*keys, floor_to_hour("ts").alias("hour")).agg(F.count(F.lit(1)).alias("messages"))
     spans = counts.groupBy(*keys).agg(F.min("hour").alias("_lo"), F.max("hour").alias("_hi"))
     hours = spans.select(*keys, F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 HOUR"))).alias("hour"))

@@ -115,7 +115,7 @@ def offset_gaps(messages: DataFrame, rows_per_bucket: int = 2_000_000) -> DataFr
 def late_messages(messages: DataFrame, threshold_seconds: int = 60, rows_per_bucket: int = 2_000_000) -> DataFrame:
     """Messages whose ts lags the greatest ts at smaller offsets of their partition by more than the threshold."""
     keys = ["topic", "partition_id"]
-    distinct = messages.select(*keys, "msg_offset", "ts").dropDuplicates([*keys, "msg_offset"])
+    distinct = messages.select(*keys, "msg_offset", "ts").distinct()  # copies are identical
     staged = distinct.withColumn("_us", F.unix_micros("ts"))
     bucketed = ordered.with_order_buckets(staged, "msg_offset", rows_per_bucket)
     prior = ordered.prefix_max_before(bucketed, keys, "msg_offset", "_us", "_prior_us")

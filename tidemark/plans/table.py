@@ -168,10 +168,13 @@ WHERE table_value IS DISTINCT FROM index_value"""
 
 
 def changes_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    muts = _log(spark, data_dir).select("row_key", "seq", "op", "ts").dropDuplicates(["row_key", "seq"])
+    # One row per mutation from fixed-width aggregates, so both steps stay hash aggregates.
+    muts = _log(spark, data_dir).groupBy("row_key", "seq").agg(
+        F.min("ts").alias("ts"), F.max(F.when(C.is_delete(), 1).otherwise(0)).alias("_delete")
+    )
     return muts.groupBy(floor_to_hour("ts").alias("hour")).agg(
-        F.count_if(F.col("op") == "put").alias("puts"),
-        F.count_if(F.col("op") == "delete").alias("deletes"),
+        F.count_if(F.col("_delete") == 0).alias("puts"),
+        F.count_if(F.col("_delete") == 1).alias("deletes"),
         F.count_distinct("row_key").alias("keys"),
     )
 
