@@ -226,7 +226,10 @@ def cell_version_history(spark: SparkSession, data_dir: str, rows_per_bucket: in
     # The de-duplicated log feeds three ordered scans; a reliable checkpoint
     # in the shared folder keeps them from repeating the shuffle.
     log = _log(spark, data_dir).select("row_key", "seq", "op", "family", "qualifier", "value").distinct().checkpoint()
-    puts = log.filter(C.is_put()).select(*C.CELL, "seq", "value")
+    # One value per put cell, chosen as everywhere else when a mutation writes a cell twice.
+    puts = log.filter(C.is_put()).groupBy(*C.CELL, "seq").agg(
+        F.max_by("value", F.struct(F.col("value").isNotNull(), F.col("value"))).alias("value")
+    )
     probes = puts.select(*C.CELL, "seq")
     ends = None
     kinds = [
@@ -250,7 +253,8 @@ def cell_version_history(spark: SparkSession, data_dir: str, rows_per_bucket: in
 
 
 CELL_VERSION_HISTORY_SQL = """WITH l AS (SELECT DISTINCT row_key, seq, op, family, qualifier, value FROM cell_mutations),
-p AS (SELECT * FROM l WHERE op = 'put'),
+p AS (SELECT row_key, family, qualifier, seq, arg_max_null(value, (value IS NOT NULL, value)) AS value
+      FROM l WHERE op = 'put' GROUP BY ALL),
 e AS (SELECT p.row_key, p.family, p.qualifier, p.seq,
         (SELECT min(x.seq) FROM l x WHERE x.row_key = p.row_key AND x.seq > p.seq AND (
             (x.op = 'put' AND x.family IS NOT DISTINCT FROM p.family AND x.qualifier IS NOT DISTINCT FROM p.qualifier)
