@@ -141,3 +141,22 @@ def test_time_buckets_ignore_session_zone(spark):
     assert row["t"] == 1772582400000000
     assert row["h"] == 1772582400000000 + 5 * 3600 * 1000000
     assert row["s"] == 1772582400000000 + (5 * 3600 + 17 * 60 + 57) * 1000000
+
+
+
+def test_age_strict_mode_fails_on_unreadable_year(spark):
+    import pytest
+
+    ok = spark.createDataFrame([("000000199001010000",), ("12",)], "id string")
+    assert [r[0] for r in ok.select(age_from_id("id", "2026-06-01", strict=True)).collect()] == [36, 0]
+    bad = spark.createDataFrame([("000000abcd01010000",)], "id string")
+    with pytest.raises(Exception):
+        bad.select(age_from_id("id", "2026-06-01", strict=True)).collect()
+
+
+def test_kafka_starting_offsets_json():
+    import json
+
+    from tidemark.streaming.topics import kafka_starting_offsets
+
+    assert json.loads(kafka_starting_offsets("user", {1: 7, 0: 100})) == {"user": {"0": 100, "1": 7}}
