@@ -28,13 +28,16 @@ def local_session(app: str = "tidemark", cores: int | str = "*", shuffle_partiti
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (`spark.checkpoint.dir`).
 
-    When the session names none, as in a local run, a fresh local folder is
-    made and registered; on a cluster the setting must point at shared storage.
+    When the session names none and runs in local mode, a fresh local folder
+    is made and registered.  On a cluster the setting is required, since a
+    folder on the driver's disk is not visible to executors.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if not root:
+            if not spark.sparkContext.master.startswith("local"):
+                raise ValueError("set spark.checkpoint.dir to a folder on storage shared by the cluster")
             root = tempfile.mkdtemp(prefix="tidemark-")
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir() or root
