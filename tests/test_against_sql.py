@@ -26,6 +26,7 @@ CASES = {
     "payload_schema_profile": (messages.payload_schema_profile, messages.PAYLOAD_SCHEMA_PROFILE_SQL),
     "age_histogram": (messages.age_histogram, messages.AGE_HISTOGRAM_SQL),
     "distinct_users_per_hour": (messages.distinct_users_per_hour, messages.DISTINCT_USERS_PER_HOUR_SQL),
+    "reject_rate_per_hour": (messages.reject_rate_per_hour, messages.REJECT_RATE_PER_HOUR_SQL),
     "latest_row_state": (table.latest_row_state, table.LATEST_ROW_STATE_SQL),
     "state_as_of": (table.state_as_of, table.STATE_AS_OF_SQL),
     "state_from_snapshot_and_log": (table.state_from_snapshot_and_log, table.STATE_FROM_SNAPSHOT_AND_LOG_SQL),

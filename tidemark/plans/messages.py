@@ -186,3 +186,23 @@ def ingest_volume_anomalies(spark: SparkSession, data_dir: str, threshold: float
     from tidemark.operators.anomalies import hourly_volume, volume_anomalies
 
     return volume_anomalies(hourly_volume(_messages(spark, data_dir)), threshold=threshold)
+
+
+def reject_rate_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected user messages per hour of producer time and reason, with their share of that hour's messages.
+
+    One row per (hour, reason) with at least one reject: rejected, messages
+    (all distinct messages of the hour) and share = rejected / messages.
+    """
+    screened = screened_messages(spark, data_dir).withColumn("hour", floor_to_hour("ts"))
+    totals = screened.groupBy("hour").agg(F.count(F.lit(1)).alias("messages"))
+    rejects = screened.filter(~F.col("valid")).groupBy("hour", "reason").agg(F.count(F.lit(1)).alias("rejected"))
+    return rejects.join(totals, "hour").select(
+        "hour", "reason", "rejected", "messages", (F.col("rejected") / F.col("messages")).alias("share")
+    )
+
+
+REJECT_RATE_PER_HOUR_SQL = f"""WITH {SCREENED_USER_MESSAGES},
+t AS (SELECT date_trunc('hour', ts) AS hour, count(*) AS messages FROM screened GROUP BY ALL),
+r AS (SELECT date_trunc('hour', ts) AS hour, reason, count(*) AS rejected FROM screened WHERE NOT valid GROUP BY ALL)
+SELECT r.hour, r.reason, r.rejected, t.messages, r.rejected / t.messages AS share FROM r JOIN t USING (hour)"""
