@@ -1,4 +1,4 @@
-"""Every job that has a reference statement returns exactly its rows.
+"""Every job whose result is stated in SQL returns exactly that statement's rows.
 
 Runs on the sf0.01 tables and on the odd tables, which add nulls, repeated
 rows and repeated keys.
@@ -12,7 +12,7 @@ import pytest
 
 from tests.conftest import duck_views
 from tests.helpers import rows_of, rows_of_sql
-from tidemark.plans import ages, messages, offsets, pipelines, queue, table, words
+from tidemark.plans import ages, messages, offsets, cdc, queue, table, words
 from tidemark.streaming import counts as stream_counts
 from tidemark.streaming import feeds
 
@@ -69,9 +69,9 @@ CASES = {
     "stream_word_count": (stream_counts.stream_word_count, stream_counts.STREAM_WORD_COUNT_SQL),
     "hourly_word_counts": (stream_counts.hourly_word_counts, stream_counts.HOURLY_WORD_COUNTS_SQL),
     "windowed_message_counts": (stream_counts.windowed_message_counts, stream_counts.WINDOWED_MESSAGE_COUNTS_SQL),
-    "user_ingest": (pipelines.user_ingest, pipelines.USER_INGEST_SQL),
-    "index_sync": (pipelines.index_sync, pipelines.INDEX_SYNC_SQL),
-    "user_age_stream": (pipelines.user_age_stream, pipelines.USER_AGE_STREAM_SQL),
+    "user_ingest": (cdc.user_ingest, cdc.USER_INGEST_SQL),
+    "index_sync": (cdc.index_sync, cdc.INDEX_SYNC_SQL),
+    "user_age_stream": (cdc.user_age_stream, cdc.USER_AGE_STREAM_SQL),
 }
 
 
@@ -86,7 +86,7 @@ def con(folder):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_equals_reference_sql(spark, folder, con, name):
+def test_job_equals_its_sql(spark, folder, con, name):
     job, sql = CASES[name]
     got = rows_of(job(spark, folder))
     want = rows_of_sql(con, sql)

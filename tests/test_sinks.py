@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from tidemark.operators import messages as M
-from tidemark.plans import pipelines
+from tidemark.plans import cdc
 from tidemark.sinks import index_bulk, keyed_table, topic
 from tidemark.sinks.files import publish_batch, read_current, read_published, replace_table
 from tidemark.operators.index import mutations_to_actions, changed_key_feed
@@ -52,10 +52,10 @@ def test_topic_offsets_dense_per_partition(spark, sf_small):
 
 
 def test_sink_topic_republish_adds_nothing(spark, sf_small, scratch):
-    out = pipelines.sink_topic(spark, sf_small, work=scratch)
+    out = cdc.sink_topic(spark, sf_small, work=scratch)
     assert out.count() == changed_key_feed(read_table(spark, sf_small, "cell_mutations")).count()
-    pipelines.changed_key_batch(read_table(spark, sf_small, "cell_mutations"), 1, f"{scratch}/topic_sync_user_age", 3)
-    again = read_published(spark, f"{scratch}/topic_sync_user_age", pipelines.TOPIC_SCHEMA)
+    cdc.changed_key_batch(read_table(spark, sf_small, "cell_mutations"), 1, f"{scratch}/topic_sync_user_age", 3)
+    again = read_published(spark, f"{scratch}/topic_sync_user_age", cdc.TOPIC_SCHEMA)
     assert again.count() == out.count()
 
 
@@ -133,14 +133,14 @@ def test_topic_writer_recovers_lost_end_offsets(spark, sf_small, scratch):
     L.commit = lost
     try:
         try:
-            pipelines.changed_key_batch(first, 0, topic_dir, 3)
+            cdc.changed_key_batch(first, 0, topic_dir, 3)
         except RuntimeError:
             pass
     finally:
         L.commit = original
-    pipelines.changed_key_batch(first, 0, topic_dir, 3)
-    pipelines.changed_key_batch(second, 1, topic_dir, 3)
-    msgs = read_published(spark, topic_dir, pipelines.TOPIC_SCHEMA).collect()
+    cdc.changed_key_batch(first, 0, topic_dir, 3)
+    cdc.changed_key_batch(second, 1, topic_dir, 3)
+    msgs = read_published(spark, topic_dir, cdc.TOPIC_SCHEMA).collect()
     by_part = {}
     for m in msgs:
         by_part.setdefault(m["partition_id"], []).append(m["msg_offset"])

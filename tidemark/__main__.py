@@ -3,8 +3,8 @@
     python -m tidemark <module>.<job> <data_dir> <output_dir> [--format parquet|json|csv]
 
 `<module>` is one of tidemark.plans' modules (messages, table, offsets,
-words, queue, ages, sketches, pipelines) or tidemark.streaming's (feeds,
-counts); for example `table.index_state` or `pipelines.user_ingest`.
+words, queue, ages, sketches, cdc) or tidemark.streaming's (feeds,
+counts); for example `table.index_state` or `cdc.user_ingest`.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from tidemark.session import local_session
 
 PACKAGES = {
     "messages": "tidemark.plans", "table": "tidemark.plans", "offsets": "tidemark.plans", "words": "tidemark.plans",
-    "queue": "tidemark.plans", "ages": "tidemark.plans", "sketches": "tidemark.plans", "pipelines": "tidemark.plans",
+    "queue": "tidemark.plans", "ages": "tidemark.plans", "sketches": "tidemark.plans", "cdc": "tidemark.plans",
     "feeds": "tidemark.streaming", "counts": "tidemark.streaming",
 }
 

@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference statements (DuckDB dialect)."""
+"""SQL fragments shared by the statements that state jobs' results (DuckDB dialect)."""
 
 # Distinct user messages decoded and screened; reason is the first that applies.
 SCREENED_USER_MESSAGES = r"""
