@@ -30,3 +30,19 @@ def test_scan_reads_only_needed_columns(spark, sf_small):
 def test_time_travel_filter_reaches_scan(spark, sf_small):
     plan = table.state_as_of(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(ts), LessThan(ts," in plan
+
+
+def test_seek_by_offsets_reaches_scan(spark, sf_small):
+    from tidemark.operators.offsets import read_from_positions
+    from tidemark.sources.tables import read_table
+
+    msgs = read_table(spark, sf_small, "user_messages")
+    pos = spark.createDataFrame([(0, 500), (1, 20)], "partition_id int, start_offset bigint")
+    plan = read_from_positions(msgs, pos, 100)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(msg_offset" in plan
+    got = read_from_positions(msgs, pos, 100).collect()
+    starts = {0: 500, 1: 20}
+    assert all(r["msg_offset"] >= starts.get(r["partition_id"], 100) for r in got)
+    assert len(got) == msgs.filter(
+        "(partition_id = 0 AND msg_offset >= 500) OR (partition_id = 1 AND msg_offset >= 20) OR (partition_id NOT IN (0, 1) AND msg_offset >= 100)"
+    ).count()

@@ -38,12 +38,26 @@ def start_positions(ledger: DataFrame, topic: str, group_id: str) -> DataFrame:
     return committed_offsets(mine).select("partition_id", F.col("next_offset").alias("start_offset"))
 
 
+MAX_LITERAL_POSITIONS = 10_000
+
+
 def read_from_positions(messages: DataFrame, positions: DataFrame, default_start: int = 0) -> DataFrame:
     """Messages at or after their partition's start; partitions without a start use `default_start`.
 
-    `positions` has one row per topic partition, a set bounded by the topic's
-    partition count, so it is broadcast rather than shuffling the messages.
+    `positions` holds one row per topic partition.  Up to
+    `MAX_LITERAL_POSITIONS` of them are turned into a literal predicate,
+    which reaches the Parquet scan so row groups below every start are
+    skipped; a larger set is broadcast and joined instead.
     """
+    rows = positions.select("partition_id", "start_offset").limit(MAX_LITERAL_POSITIONS + 1).collect()
+    if len(rows) <= MAX_LITERAL_POSITIONS:
+        starts = {r["partition_id"]: r["start_offset"] for r in rows if r["partition_id"] is not None}
+        cond = F.col("msg_offset") >= F.lit(default_start)
+        if starts:
+            cond = ~F.col("partition_id").isin(list(starts)) & cond
+            for p, s in starts.items():
+                cond = cond | ((F.col("partition_id") == F.lit(p)) & (F.col("msg_offset") >= F.lit(s)))
+        return messages.filter(cond)
     joined = messages.join(F.broadcast(positions), "partition_id", "left")
     start = F.coalesce(F.col("start_offset"), F.lit(default_start))
     return joined.filter(F.col("msg_offset") >= start).drop("start_offset")
