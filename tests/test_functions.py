@@ -160,3 +160,4 @@ def test_kafka_starting_offsets_json():
     from tidemark.streaming.topics import kafka_starting_offsets
 
     assert json.loads(kafka_starting_offsets("user", {1: 7, 0: 100})) == {"user": {"0": 100, "1": 7}}
+    assert json.loads(kafka_starting_offsets("user", {1: 7}, partitions=[0, 1, 2])) == {"user": {"0": -2, "1": 7, "2": -2}}

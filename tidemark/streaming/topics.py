@@ -63,11 +63,31 @@ def kafka_stream(spark: SparkSession, servers: str, topic: str, starting_offsets
     )
 
 
-def kafka_starting_offsets(topic: str, starts: dict[int, int]) -> str:
-    """The `startingOffsets` JSON for Kafka from partition → first offset to read."""
+EARLIEST = -2  # Kafka's marker for "from the earliest retained offset"
+
+
+def kafka_starting_offsets(topic: str, starts: dict[int, int], partitions: list[int] | None = None) -> str:
+    """The `startingOffsets` JSON for Kafka from partition → first offset to read.
+
+    Spark needs every partition listed; those in `partitions` without a
+    stored start read from the earliest offset.
+    """
     import json
 
-    return json.dumps({topic: {str(p): int(o) for p, o in sorted(starts.items())}})
+    offsets = {int(p): EARLIEST for p in (partitions or [])}
+    offsets.update({int(p): int(o) for p, o in starts.items()})
+    return json.dumps({topic: {str(p): o for p, o in sorted(offsets.items())}})
+
+
+def kafka_resume(
+    spark: SparkSession, servers: str, topic: str, positions: DataFrame, partitions: list[int]
+) -> DataFrame:
+    """A Kafka stream starting where the ledger's positions say (partition_id, start_offset).
+
+    A checkpoint, once the query has one, takes precedence over these offsets.
+    """
+    starts = {r["partition_id"]: r["start_offset"] for r in positions.collect()}
+    return kafka_stream(spark, servers, topic, kafka_starting_offsets(topic, starts, partitions))
 
 
 def positions_frame(spark: SparkSession, starts: dict[int, int]) -> DataFrame:
