@@ -47,7 +47,9 @@ def read_from_positions(messages: DataFrame, positions: DataFrame, default_start
     `positions` holds one row per topic partition.  Up to
     `MAX_LITERAL_POSITIONS` of them are turned into a literal predicate,
     which reaches the Parquet scan so row groups below every start are
-    skipped; a larger set is broadcast and joined instead.
+    skipped.  A larger set is joined without a hint, so the planner
+    broadcasts it only when its measured size is under the session's
+    broadcast threshold and shuffles both sides otherwise.
     """
     rows = positions.select("partition_id", "start_offset").limit(MAX_LITERAL_POSITIONS + 1).collect()
     if len(rows) <= MAX_LITERAL_POSITIONS:
@@ -58,7 +60,7 @@ def read_from_positions(messages: DataFrame, positions: DataFrame, default_start
             for p, s in starts.items():
                 cond = cond | ((F.col("partition_id") == F.lit(p)) & (F.col("msg_offset") >= F.lit(s)))
         return messages.filter(cond)
-    joined = messages.join(F.broadcast(positions), "partition_id", "left")
+    joined = messages.join(positions, "partition_id", "left")
     start = F.coalesce(F.col("start_offset"), F.lit(default_start))
     return joined.filter(F.col("msg_offset") >= start).drop("start_offset")
 
