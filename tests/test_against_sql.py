@@ -48,6 +48,7 @@ CASES = {
     "batch_offset_ranges": (offsets.batch_offset_ranges, offsets.BATCH_OFFSET_RANGES_SQL),
     "committed_offsets": (offsets.committed_offsets, offsets.COMMITTED_OFFSETS_SQL),
     "consumer_lag": (offsets.consumer_lag, offsets.CONSUMER_LAG_SQL),
+    "consumer_lag_over_time": (offsets.consumer_lag_over_time, offsets.CONSUMER_LAG_OVER_TIME_SQL),
     "overcommitted_partitions": (offsets.overcommitted_partitions, offsets.OVERCOMMITTED_PARTITIONS_SQL),
     "ledger_regressions": (offsets.ledger_regressions, offsets.LEDGER_REGRESSIONS_SQL),
     "duplicate_deliveries": (offsets.duplicate_deliveries, offsets.DUPLICATE_DELIVERIES_SQL),

@@ -9,9 +9,10 @@ from where it was rewound to.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.time import floor_to_hour
 from tidemark.operators import ordered
 
 LEDGER_KEY = ["topic", "group_id", "partition_id"]
@@ -77,6 +78,64 @@ def consumer_lag(ledger: DataFrame, ends: DataFrame) -> DataFrame:
     return joined.select(*LEDGER_KEY, "committed", log_end.alias("log_end"), (log_end - F.col("committed")).alias("lag"))
 
 
+def lag_over_time(ledger: DataFrame, messages: DataFrame) -> DataFrame:
+    """topic, group_id, partition_id, hour_end, committed, log_end, lag at the end of every hour.
+
+    Each ledger key is reported for every hour from the hour of its first
+    commit to the last hour in which it committed or its partition received
+    a message.  `committed` is the position of the last commit made before
+    hour_end (the same order as `committed_offsets`), `log_end` is one past
+    the largest offset produced before hour_end (0 if none), and
+    lag = log_end - committed.
+
+    The messages are read once and reduced to one row per partition and hour
+    with partial aggregation, so a hot partition costs one row per task and
+    hour.  Those rows go to every ledger key of their partition and meet the
+    hourly commits; one window per key then carries both values forward and
+    fills the hours without events.  Its groups grow with the reporting
+    period, not with the data.
+    """
+    order = F.struct("committed_at", "batch_id", "until_offset")
+    commits = (
+        ledger.withColumn("hour", floor_to_hour("committed_at"))
+        .groupBy(*LEDGER_KEY, "hour")
+        .agg(F.max_by("until_offset", order).alias("_committed"))
+        .withColumn("_end", F.lit(None).cast("bigint"))
+    )
+    produced = messages.groupBy("topic", "partition_id", floor_to_hour("ts").alias("hour")).agg(
+        (F.max("msg_offset") + 1).alias("_end")
+    )
+    keys = ledger.select(*LEDGER_KEY).distinct()
+    per_key = produced.join(keys, ["topic", "partition_id"]).select(
+        *LEDGER_KEY, "hour", F.lit(None).cast("bigint").alias("_committed"), "_end"
+    )
+    events = commits.unionByName(per_key).groupBy(*LEDGER_KEY, "hour").agg(
+        F.max("_committed").alias("_committed"), F.max("_end").alias("_end")
+    )
+    by_hour = Window.partitionBy(*LEDGER_KEY).orderBy("hour")
+    upto = by_hour.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(*LEDGER_KEY)
+    carried = events.select(
+        *LEDGER_KEY,
+        "hour",
+        F.last("_committed", ignorenulls=True).over(upto).alias("committed"),
+        F.coalesce(F.max("_end").over(upto), F.lit(0)).cast("bigint").alias("log_end"),
+        F.lead("hour").over(by_hour).alias("_next"),
+        F.min(F.when(F.col("_committed").isNotNull(), F.col("hour"))).over(whole).alias("_first"),
+    )
+    # A row stands for its own hour and every empty hour up to the next row.
+    last_hour = F.coalesce(F.col("_next") - F.expr("INTERVAL 1 HOUR"), F.col("hour"))
+    hours = F.explode(F.sequence("hour", last_hour, F.expr("INTERVAL 1 HOUR")))
+    filled = carried.filter(F.col("hour") >= F.col("_first")).select(
+        *LEDGER_KEY, hours.alias("hour"), "committed", "log_end"
+    )
+    hour_end = F.timestamp_micros(F.unix_micros("hour") + F.lit(3_600_000_000))
+    return filled.select(
+        *LEDGER_KEY, hour_end.alias("hour_end"), "committed", "log_end",
+        (F.col("log_end") - F.col("committed")).alias("lag"),
+    )
+
+
 def overcommitted_partitions(ledger: DataFrame, ends: DataFrame) -> DataFrame:
     highest = ledger.groupBy(*LEDGER_KEY).agg(F.max("until_offset").alias("max_committed"))
     joined = highest.join(ends, ["topic", "partition_id"], "left")

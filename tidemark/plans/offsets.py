@@ -48,6 +48,36 @@ SELECT c.topic, c.group_id, c.partition_id, c.committed, coalesce(e.log_end, 0)
 FROM c LEFT JOIN log_ends e USING (topic, partition_id)"""
 
 
+def consumer_lag_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per consumer group and partition, the lag at the end of every hour, to see when a consumer fell behind.
+
+    Producer time (`ts`) stands for the time a message reached the log.
+    """
+    messages = [read_table(spark, data_dir, t).select("topic", "partition_id", "msg_offset", "ts") for t in TOPIC_TABLES]
+    return O.lag_over_time(read_table(spark, data_dir, "offset_commits"), messages[0].unionByName(messages[1]))
+
+
+CONSUMER_LAG_OVER_TIME_SQL = """WITH m AS (
+  SELECT topic, partition_id, msg_offset, ts FROM user_messages
+  UNION ALL SELECT topic, partition_id, msg_offset, ts FROM age_messages),
+keys AS (SELECT topic, group_id, partition_id, min(date_trunc('hour', committed_at)) AS lo,
+                max(date_trunc('hour', committed_at)) AS hi FROM offset_commits GROUP BY ALL),
+mh AS (SELECT topic, partition_id, max(date_trunc('hour', ts)) AS hi FROM m GROUP BY ALL),
+spine AS (
+  SELECT k.topic, k.group_id, k.partition_id,
+         unnest(generate_series(k.lo, greatest(k.hi, coalesce(mh.hi, k.hi)), INTERVAL 1 HOUR)) + INTERVAL 1 HOUR AS hour_end
+  FROM keys k LEFT JOIN mh USING (topic, partition_id)),
+v AS (
+  SELECT s.*,
+    (SELECT arg_max(c.until_offset, (c.committed_at, c.batch_id, c.until_offset)) FROM offset_commits c
+     WHERE c.topic = s.topic AND c.group_id = s.group_id AND c.partition_id = s.partition_id
+       AND c.committed_at < s.hour_end) AS committed,
+    coalesce((SELECT max(m.msg_offset) + 1 FROM m
+              WHERE m.topic = s.topic AND m.partition_id = s.partition_id AND m.ts < s.hour_end), 0) AS log_end
+  FROM spine s)
+SELECT topic, group_id, partition_id, hour_end, committed, log_end, log_end - committed AS lag FROM v"""
+
+
 def overcommitted_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.overcommitted_partitions(read_table(spark, data_dir, "offset_commits"), _ends(spark, data_dir))
 
