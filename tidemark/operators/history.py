@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.cells import is_column_delete, is_delete, is_family_delete, is_put, is_row_delete
+from tidemark.operators.cells import is_column_delete, is_family_delete, is_put, is_row_delete
 
 HOUR_MICROS = 3_600_000_000
 
@@ -72,13 +72,34 @@ def counts_per_hour(intervals: DataFrame, hours: int, name: str) -> DataFrame:
     return deltas.select("_m", running.cast("bigint").alias(name))
 
 
-def cell_events(log: DataFrame) -> DataFrame:
+def hourly_marks(indexed: DataFrame) -> DataFrame:
+    """row_key, family, qualifier, _kind, _m, seq: the newest seq of each cell and kind of mutation per hour.
+
+    _kind is put, row, family or column (the scope of a delete).  This is the
+    only pass over the log; every timeline is derived from its rows, at most
+    one per cell, kind and hour, which the map side already combines.
+    """
+    kind = (
+        F.when(is_put(), "put")
+        .when(is_row_delete(), "row")
+        .when(is_family_delete(), "family")
+        .when(is_column_delete(), "column")
+    )
+    return (
+        indexed.select("row_key", "family", "qualifier", kind.alias("_kind"), "_m", "seq")
+        .filter(F.col("_kind").isNotNull())
+        .groupBy("row_key", "family", "qualifier", "_kind", "_m")
+        .agg(F.max("seq").alias("seq"))
+    )
+
+
+def cell_events(marks: DataFrame) -> DataFrame:
     cell = ["row_key", "family", "qualifier"]
-    puts = log.filter(is_put()).groupBy(*cell, "_m").agg(F.max("seq").alias("put_seq"))
+    puts = marks.filter(F.col("_kind") == "put").select(*cell, "_m", F.col("seq").alias("put_seq"))
     cells = puts.select(*cell).distinct()
-    rows = log.filter(is_row_delete()).groupBy("row_key", "_m").agg(F.max("seq").alias("del_seq"))
-    fams = log.filter(is_family_delete()).groupBy("row_key", "family", "_m").agg(F.max("seq").alias("del_seq"))
-    cols = log.filter(is_column_delete()).groupBy(*cell, "_m").agg(F.max("seq").alias("del_seq"))
+    rows = marks.filter(F.col("_kind") == "row").groupBy("row_key", "_m").agg(F.max("seq").alias("del_seq"))
+    fams = marks.filter(F.col("_kind") == "family").groupBy("row_key", "family", "_m").agg(F.max("seq").alias("del_seq"))
+    cols = marks.filter(F.col("_kind") == "column").select(*cell, "_m", F.col("seq").alias("del_seq"))
     null_put = F.lit(None).cast("bigint").alias("put_seq")
     dels = (
         cells.join(rows, "row_key").select(*cell, "_m", null_put, "del_seq")
@@ -89,11 +110,15 @@ def cell_events(log: DataFrame) -> DataFrame:
     return both.groupBy(*cell, "_m").agg(F.max("put_seq").alias("put_seq"), F.max("del_seq").alias("del_seq"))
 
 
-def field_events(log: DataFrame) -> DataFrame:
+def field_events(marks: DataFrame) -> DataFrame:
     field = ["row_key", "qualifier"]
-    puts = log.filter(is_put() & F.col("qualifier").isNotNull()).groupBy(*field, "_m").agg(F.max("seq").alias("put_seq"))
+    puts = (
+        marks.filter((F.col("_kind") == "put") & F.col("qualifier").isNotNull())
+        .groupBy(*field, "_m")
+        .agg(F.max("seq").alias("put_seq"))
+    )
     fields = puts.select(*field).distinct()
-    dels = log.filter(is_delete()).groupBy("row_key", "_m").agg(F.max("seq").alias("del_seq"))
+    dels = marks.filter(F.col("_kind") != "put").groupBy("row_key", "_m").agg(F.max("seq").alias("del_seq"))
     null_put = F.lit(None).cast("bigint").alias("put_seq")
     both = puts.select(*field, "_m", "put_seq", F.lit(None).cast("bigint").alias("del_seq")).unionByName(
         fields.join(dels, "row_key").select(*field, "_m", null_put, "del_seq")
@@ -103,9 +128,14 @@ def field_events(log: DataFrame) -> DataFrame:
 
 def state_after_each_hour(log: DataFrame, start_us: int, hours: int) -> DataFrame:
     """hour_end, live_keys, live_cells, documents, fields for each of `hours` hours after the start."""
-    indexed = with_hour_index(log, start_us, hours)
-    cells = live_intervals(cell_events(indexed), ["row_key", "family", "qualifier"], hours)
-    fields = live_intervals(field_events(indexed), ["row_key", "qualifier"], hours)
+    from tidemark.session import checkpoint_root
+
+    checkpoint_root(log.sparkSession)
+    # Every count below re-reads the hourly marks; a reliable checkpoint in
+    # the shared folder keeps that to one pass over the log.
+    marks = hourly_marks(with_hour_index(log, start_us, hours)).checkpoint()
+    cells = live_intervals(cell_events(marks), ["row_key", "family", "qualifier"], hours)
+    fields = live_intervals(field_events(marks), ["row_key", "qualifier"], hours)
     parts = [
         counts_per_hour(union_by(cells, ["row_key"], hours), hours, "live_keys"),
         counts_per_hour(cells, hours, "live_cells"),
