@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.cells import is_column_delete, is_family_delete, is_put, is_row_delete
+from tidemark.operators.ordered import materialize
 
 HOUR_MICROS = 3_600_000_000
 
@@ -128,12 +129,9 @@ def field_events(marks: DataFrame) -> DataFrame:
 
 def state_after_each_hour(log: DataFrame, start_us: int, hours: int) -> DataFrame:
     """hour_end, live_keys, live_cells, documents, fields for each of `hours` hours after the start."""
-    from tidemark.session import checkpoint_root
-
-    checkpoint_root(log.sparkSession)
     # Every count below re-reads the hourly marks; a reliable checkpoint in
     # the shared folder keeps that to one pass over the log.
-    marks = hourly_marks(with_hour_index(log, start_us, hours)).checkpoint()
+    marks = materialize(hourly_marks(with_hour_index(log, start_us, hours)))
     cells = live_intervals(cell_events(marks), ["row_key", "family", "qualifier"], hours)
     fields = live_intervals(field_events(marks), ["row_key", "qualifier"], hours)
     parts = [

@@ -172,7 +172,7 @@ def duplicate_deliveries(messages: DataFrame) -> DataFrame:
 def offset_gaps(messages: DataFrame, rows_per_bucket: int = 2_000_000) -> DataFrame:
     """Maximal runs of absent offsets between 0 and each partition's largest offset."""
     keys = ["topic", "partition_id"]
-    present = messages.select(*keys, "msg_offset").distinct()
+    present = ordered.materialize(messages.select(*keys, "msg_offset").distinct())
     bucketed = ordered.with_order_buckets(present, "msg_offset", rows_per_bucket)
     nxt = ordered.suffix_min_after(bucketed, keys, "msg_offset", "msg_offset", "next_offset")
     inner = nxt.filter(F.col("next_offset") > F.col("msg_offset") + 1).select(
@@ -191,7 +191,7 @@ def late_messages(messages: DataFrame, threshold_seconds: int = 60, rows_per_buc
     """Messages whose ts lags the greatest ts at smaller offsets of their partition by more than the threshold."""
     keys = ["topic", "partition_id"]
     distinct = messages.select(*keys, "msg_offset", "ts").distinct()  # copies are identical
-    staged = distinct.withColumn("_us", F.unix_micros("ts"))
+    staged = ordered.materialize(distinct.withColumn("_us", F.unix_micros("ts")))
     bucketed = ordered.with_order_buckets(staged, "msg_offset", rows_per_bucket)
     prior = ordered.prefix_max_before(bucketed, keys, "msg_offset", "_us", "_prior_us")
     lateness = F.col("_prior_us") - F.col("_us")

@@ -197,7 +197,7 @@ ORDER BY rank LIMIT 100"""
 
 def out_of_order_mutations(spark: SparkSession, data_dir: str, rows_per_bucket: int = 2_000_000) -> DataFrame:
     """Mutations that arrived in a later batch than some newer mutation of their key."""
-    muts = _log(spark, data_dir).groupBy("row_key", "seq").agg(F.min("batch_id").alias("batch_id"))
+    muts = ordered.materialize(_log(spark, data_dir).groupBy("row_key", "seq").agg(F.min("batch_id").alias("batch_id")))
     bucketed = ordered.with_order_buckets(muts, "seq", rows_per_bucket)
     newer = ordered.suffix_min_after(bucketed, ["row_key"], "seq", "batch_id", "first_newer_batch")
     return newer.filter(F.col("first_newer_batch") < F.col("batch_id")).select(
@@ -220,12 +220,9 @@ def cell_version_history(spark: SparkSession, data_dir: str, rows_per_bucket: in
     three event scopes (cell, family, row) is found with a bounded ordered scan over probes (the
     puts) and events of that kind in the same group.
     """
-    from tidemark.session import checkpoint_root
-
-    checkpoint_root(spark)
     # The de-duplicated log feeds three ordered scans; a reliable checkpoint
     # in the shared folder keeps them from repeating the shuffle.
-    log = _log(spark, data_dir).select("row_key", "seq", "op", "family", "qualifier", "value").distinct().checkpoint()
+    log = ordered.materialize(_log(spark, data_dir).select("row_key", "seq", "op", "family", "qualifier", "value").distinct())
     # One value per put cell, chosen as everywhere else when a mutation writes a cell twice.
     puts = log.filter(C.is_put()).groupBy(*C.CELL, "seq").agg(
         F.max_by("value", F.struct(F.col("value").isNotNull(), F.col("value"))).alias("value")
