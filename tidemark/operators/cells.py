@@ -21,7 +21,7 @@ change a max, so no de-duplication pass is needed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import utc_timestamp
@@ -59,24 +59,30 @@ def is_column_delete():
     return is_delete() & F.col("family").isNotNull() & F.col("qualifier").isNotNull()
 
 
-def _delete_marks(log: DataFrame):
-    rows = log.filter(is_row_delete()).groupBy("row_key").agg(F.max("seq").alias("row_del"))
-    fams = log.filter(is_family_delete()).groupBy("row_key", "family").agg(F.max("seq").alias("fam_del"))
-    return rows, fams
-
-
 def latest_row_state(log: DataFrame) -> DataFrame:
-    """Live cells: row_key, family, qualifier, value, seq of the latest unmasked put."""
-    cell_rows = log.filter(is_put() | is_column_delete())
-    per_cell = cell_rows.groupBy(*CELL).agg(
+    """Live cells: row_key, family, qualifier, value, seq of the latest unmasked put.
+
+    One aggregation per (row_key, family, qualifier) reads the log once and
+    keeps, beside the latest put, the newest delete of each scope: a column
+    delete lands on its cell, a family delete on (row_key, family, null) and
+    a row delete on (row_key, null, ...).  Two windows then spread the family
+    and row deletes over the key's cells; they run over one row per cell, so
+    a hot key costs as many rows as it has columns, not mutations.  The
+    window over row_key comes first, so its shuffle also serves the window
+    over (row_key, family).
+    """
+    per_cell = log.groupBy(*CELL).agg(
         F.max_by("value", F.when(is_put(), value_rank("seq"))).alias("value"),
         F.max(F.when(is_put(), F.col("seq"))).alias("seq"),
         F.max(F.when(is_column_delete(), F.col("seq"))).alias("col_del"),
-    ).filter(F.col("seq").isNotNull())
-    rows, fams = _delete_marks(log)
-    joined = per_cell.join(fams, ["row_key", "family"], "left").join(rows, ["row_key"], "left")
+        F.max(F.when(is_family_delete(), F.col("seq"))).alias("_fam"),
+        F.max(F.when(is_row_delete(), F.col("seq"))).alias("_row"),
+    )
+    with_rows = per_cell.withColumn("row_del", F.max("_row").over(Window.partitionBy("row_key")))
+    with_fams = with_rows.withColumn("fam_del", F.max("_fam").over(Window.partitionBy("row_key", "family")))
     masked = F.greatest("col_del", "fam_del", "row_del")  # greatest skips nulls
-    return joined.filter(masked.isNull() | (F.col("seq") > masked)).select(*CELL, "value", "seq")
+    live = F.col("seq").isNotNull() & (masked.isNull() | (F.col("seq") > masked))
+    return with_fams.filter(live).select(*CELL, "value", "seq")
 
 
 def snapshot_as_puts(snapshot: DataFrame) -> DataFrame:
