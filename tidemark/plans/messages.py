@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import payload as P
@@ -194,10 +194,15 @@ def reject_rate_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per (hour, reason) with at least one reject: rejected, messages
     (all distinct messages of the hour) and share = rejected / messages.
     """
-    screened = screened_messages(spark, data_dir).withColumn("hour", floor_to_hour("ts"))
-    totals = screened.groupBy("hour").agg(F.count(F.lit(1)).alias("messages"))
-    rejects = screened.filter(~F.col("valid")).groupBy("hour", "reason").agg(F.count(F.lit(1)).alias("rejected"))
-    return rejects.join(totals, "hour").select(
+    screened = screened_messages(spark, data_dir)
+    # One count per (hour, reason), valid messages under a null reason; the
+    # hour's total is a window sum over those few rows, so the topic is read once.
+    reason = F.when(~F.col("valid"), F.col("reason"))
+    counts = screened.groupBy(floor_to_hour("ts").alias("hour"), reason.alias("reason")).agg(
+        F.count(F.lit(1)).alias("rejected")
+    )
+    totals = counts.withColumn("messages", F.sum("rejected").over(Window.partitionBy("hour")))
+    return totals.filter(F.col("reason").isNotNull()).select(
         "hour", "reason", "rejected", "messages", (F.col("rejected") / F.col("messages")).alias("share")
     )
 
