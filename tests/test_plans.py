@@ -46,3 +46,16 @@ def test_seek_by_offsets_reaches_scan(spark, sf_small):
     assert len(got) == msgs.filter(
         "(partition_id = 0 AND msg_offset >= 500) OR (partition_id = 1 AND msg_offset >= 20) OR (partition_id NOT IN (0, 1) AND msg_offset >= 100)"
     ).count()
+
+
+def test_seek_by_many_offsets_joins_with_same_rows(spark, sf_small, monkeypatch):
+    from tidemark.operators import offsets as O
+    from tidemark.sources.tables import read_table
+
+    msgs = read_table(spark, sf_small, "user_messages")
+    pos = spark.createDataFrame([(0, 500), (1, 20), (2, 0)], "partition_id int, start_offset bigint")
+    literal = sorted(map(tuple, O.read_from_positions(msgs, pos, 100).collect()), key=repr)
+    monkeypatch.setattr(O, "MAX_LITERAL_POSITIONS", 2)
+    joined_df = O.read_from_positions(msgs, pos, 100)
+    assert "Join" in joined_df._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, joined_df.collect()), key=repr) == literal

@@ -39,7 +39,9 @@ def start_positions(ledger: DataFrame, topic: str, group_id: str) -> DataFrame:
     return committed_offsets(mine).select("partition_id", F.col("next_offset").alias("start_offset"))
 
 
-MAX_LITERAL_POSITIONS = 10_000
+# Up to this many partitions, start positions become one literal OR predicate;
+# beyond it the predicate grows too large to optimize and compile cheaply.
+MAX_LITERAL_POSITIONS = 1_000
 
 
 def read_from_positions(messages: DataFrame, positions: DataFrame, default_start: int = 0) -> DataFrame:
@@ -63,7 +65,7 @@ def read_from_positions(messages: DataFrame, positions: DataFrame, default_start
         return messages.filter(cond)
     joined = messages.join(positions, "partition_id", "left")
     start = F.coalesce(F.col("start_offset"), F.lit(default_start))
-    return joined.filter(F.col("msg_offset") >= start).drop("start_offset")
+    return joined.filter(F.col("msg_offset") >= start).select(*messages.columns)
 
 
 def log_ends(messages: DataFrame) -> DataFrame:
