@@ -59,32 +59,43 @@ def is_column_delete():
     return is_delete() & F.col("family").isNotNull() & F.col("qualifier").isNotNull()
 
 
-def latest_row_state(log: DataFrame) -> DataFrame:
-    """Live cells: row_key, family, qualifier, value, seq of the latest unmasked put.
-
-    One aggregation per (row_key, family, qualifier) reads the log once and
-    keeps, beside the latest put, the newest delete of each scope: a column
-    delete lands on its cell, a family delete on (row_key, family, null) and
-    a row delete on (row_key, null, ...).  Two windows then spread the family
-    and row deletes over the key's cells; they run over one row per cell, so
-    a hot key costs as many rows as it has columns, not mutations.  The
-    window over row_key comes first, so its shuffle also serves the window
-    over (row_key, family).
+def cell_marks(log: DataFrame) -> DataFrame:
+    """Per (row_key, family, qualifier): the latest put (value, seq) and the newest delete of each scope.
+
+    A column delete lands on its cell (col_del), a family delete on
+    (row_key, family, null) as _fam, and a row delete on (row_key, null, ...)
+    as _row.  One aggregation reads the log once and pre-aggregates in every
+    map task, so a hot key costs one partial row per cell and task.
     """
-    per_cell = log.groupBy(*CELL).agg(
+    return log.groupBy(*CELL).agg(
         F.max_by("value", F.when(is_put(), value_rank("seq"))).alias("value"),
         F.max(F.when(is_put(), F.col("seq"))).alias("seq"),
         F.max(F.when(is_column_delete(), F.col("seq"))).alias("col_del"),
         F.max(F.when(is_family_delete(), F.col("seq"))).alias("_fam"),
         F.max(F.when(is_row_delete(), F.col("seq"))).alias("_row"),
     )
-    with_rows = per_cell.withColumn("row_del", F.max("_row").over(Window.partitionBy("row_key")))
+
+
+def live_cells(marks: DataFrame) -> DataFrame:
+    """Cells of `cell_marks` whose latest put no delete masks: row_key, family, qualifier, value, seq.
+
+    Two windows spread the family and row deletes over the key's cells;
+    they run over one row per cell, so a hot key costs as many rows as it
+    has columns, not mutations.  The window over row_key comes first, so its
+    shuffle also serves the window over (row_key, family).
+    """
+    with_rows = marks.withColumn("row_del", F.max("_row").over(Window.partitionBy("row_key")))
     with_fams = with_rows.withColumn("fam_del", F.max("_fam").over(Window.partitionBy("row_key", "family")))
     masked = F.greatest("col_del", "fam_del", "row_del")  # greatest skips nulls
     live = F.col("seq").isNotNull() & (masked.isNull() | (F.col("seq") > masked))
     return with_fams.filter(live).select(*CELL, "value", "seq")
 
 
+def latest_row_state(log: DataFrame) -> DataFrame:
+    """Live cells: row_key, family, qualifier, value, seq of the latest unmasked put."""
+    return live_cells(cell_marks(log))
+
+
 def snapshot_as_puts(snapshot: DataFrame) -> DataFrame:
     """Cells of a saved table (row_key, family, qualifier, value, seq) as put rows."""
     return snapshot.select(

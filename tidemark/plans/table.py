@@ -154,8 +154,8 @@ WHERE last_put_seq IS NOT NULL AND last_delete_seq > last_put_seq"""
 
 
 def index_table_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
-    log = _log(spark, data_dir)
-    return I.index_table_divergence(C.flatten_rows(C.latest_row_state(log)), I.index_state(log))
+    marks = C.cell_marks(_log(spark, data_dir))
+    return I.index_table_divergence(C.flatten_rows(C.live_cells(marks)), I.documents_from_cell_marks(marks))
 
 
 INDEX_TABLE_DIVERGENCE_SQL = f"""WITH lrs_log AS (SELECT * FROM cell_mutations), idx_log AS (SELECT * FROM cell_mutations),
