@@ -11,8 +11,8 @@ import random
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from tidemark.operators.cells import latest_row_state
-from tidemark.operators.index import index_state, mutations_to_actions, documents_from_actions
+from tidemark.operators.cells import cell_marks, latest_row_state
+from tidemark.operators.index import documents_from_actions, documents_from_cell_marks, index_state, mutations_to_actions
 
 SCHEMA = "row_key string, seq bigint, op string, family string, qualifier string, value string, batch_id bigint"
 KEYS = ["k1", "k2", "k3"]
@@ -91,3 +91,5 @@ def test_index_state_equals_replay(spark, rows, seed):
     assert {tuple(r) for r in index_state(df).collect()} == want
     folded = documents_from_actions(mutations_to_actions(df))
     assert {tuple(r) for r in folded.collect()} == want
+    shared = documents_from_cell_marks(cell_marks(df))
+    assert {tuple(r) for r in shared.collect()} == want
