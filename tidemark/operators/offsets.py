@@ -107,7 +107,7 @@ def lag_over_time(ledger: DataFrame, messages: DataFrame) -> DataFrame:
     produced = messages.groupBy("topic", "partition_id", floor_to_hour("ts").alias("hour")).agg(
         (F.max("msg_offset") + 1).alias("_end")
     )
-    keys = ledger.select(*LEDGER_KEY).distinct()
+    keys = commits.select(*LEDGER_KEY).distinct()
     per_key = produced.join(keys, ["topic", "partition_id"]).select(
         *LEDGER_KEY, "hour", F.lit(None).cast("bigint").alias("_committed"), "_end"
     )
