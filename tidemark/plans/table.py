@@ -241,7 +241,10 @@ def cell_version_history(spark: SparkSession, data_dir: str, rows_per_bucket: in
         bucketed = ordered.with_order_buckets(both, "seq", rows_per_bucket)
         nxt = ordered.suffix_min_after(bucketed, keys, "seq", "_event", "_next")
         found = nxt.filter(F.col("_event").isNull()).select(*keys, "seq", "_next")
-        part = ordered.null_safe_join(probes, found, [*keys, "seq"]).select(*C.CELL, "seq", "_next")
+        if keys == C.CELL:
+            part = found  # probe rows of the cell scope are the puts themselves
+        else:
+            part = ordered.null_safe_join(probes, found, [*keys, "seq"]).select(*C.CELL, "seq", "_next")
         ends = part if ends is None else ends.unionByName(part)
     to_seq = ends.groupBy(*C.CELL, "seq").agg(F.min("_next").alias("valid_to_seq"))
     return ordered.null_safe_join(puts, to_seq, [*C.CELL, "seq"]).select(
