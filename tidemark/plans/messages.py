@@ -24,6 +24,18 @@ def screened_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.screen_payloads(M.distinct_messages(_messages(spark, data_dir)))
 
 
+def screened_fields(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
+    """Screened user messages narrowed to topic, partition_id, msg_offset and `cols`, one row per message.
+
+    Copies of a message are identical, so they decode alike: narrowing the
+    decoded rows first and de-duplicating them gives the same rows as
+    de-duplicating whole messages, while the shuffle carries a few short
+    columns instead of every payload.
+    """
+    screened = M.screen_payloads(_messages(spark, data_dir))
+    return screened.select("topic", "partition_id", "msg_offset", *cols).distinct()
+
+
 def valid_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid user messages.  Copies are kept: callers that count de-duplicate first."""
     return M.valid_records(M.screen_payloads(_messages(spark, data_dir)))
@@ -84,7 +96,7 @@ def write_screened(screened: DataFrame, valid_path: str, reject_path: str, stric
 
 
 def records_to_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    valid = M.valid_records(screened_messages(spark, data_dir))
+    valid = M.valid_records(screened_fields(spark, data_dir, "valid", "id", "name", "sex"))
     return M.records_to_cells(valid).select("partition_id", "msg_offset", "row_key", "family", "qualifier", "value")
 
 
@@ -95,7 +107,7 @@ SELECT partition_id, msg_offset, id, 'cf2', 'sex', sex FROM screened WHERE valid
 
 
 def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    rejects = M.rejected_records(screened_messages(spark, data_dir))
+    rejects = M.rejected_records(screened_fields(spark, data_dir, "valid", "reason"))
     return rejects.groupBy("partition_id", F.col("reason")).agg(F.count(F.lit(1)).alias("messages"))
 
 
@@ -104,7 +116,7 @@ SELECT partition_id, reason, count(*) AS messages FROM screened WHERE NOT valid
 
 
 def key_payload_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    valid = M.valid_records(screened_messages(spark, data_dir))
+    valid = M.valid_records(screened_fields(spark, data_dir, "valid", "msg_key", "id"))
     return valid.filter(F.col("msg_key").isNotNull() & (F.col("msg_key") != F.col("id"))).select(
         "partition_id", "msg_offset", "msg_key", "id"
     )
@@ -194,7 +206,7 @@ def reject_rate_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per (hour, reason) with at least one reject: rejected, messages
     (all distinct messages of the hour) and share = rejected / messages.
     """
-    screened = screened_messages(spark, data_dir)
+    screened = screened_fields(spark, data_dir, "ts", "valid", "reason")
     # One count per (hour, reason), valid messages under a null reason; the
     # hour's total is a window sum over those few rows, so the topic is read once.
     reason = F.when(~F.col("valid"), F.col("reason"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.time import floor_to_hour
 from tidemark.functions.words import tokens
 from tidemark.operators import messages as M
-from tidemark.plans.messages import AS_OF, current_profiles_with_age, valid_messages
+from tidemark.plans.messages import AS_OF, current_profiles_with_age, screened_fields, valid_messages
 from tidemark.sources.tables import read_table
 
 HLL_LG_K = 14  # 2^14 registers: about 0.8% standard error
@@ -51,7 +51,7 @@ def approx_top_words(spark: SparkSession, data_dir: str, min_share: float = 0.00
 
 
 def approx_heavy_hitter_keys(spark: SparkSession, data_dir: str, min_share: float = 0.0075) -> DataFrame:
-    valid = M.distinct_messages(valid_messages(spark, data_dir)).select("id")
+    valid = M.valid_records(screened_fields(spark, data_dir, "valid", "id")).select("id")
     hits = heavy_hitters(valid, "id", min_share, 200)
     return hits.select("id", (F.col("count_estimate") / F.col("total")).alias("share_estimate"))
 
