@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.age import age_from_id, age_outcome
-from tidemark.operators import messages as M
 from tidemark.plans.messages import AS_OF
 from tidemark.plans.sql_common import age_sql
 from tidemark.sources.tables import read_table
@@ -20,7 +19,9 @@ def ages(messages: DataFrame, as_of: str = AS_OF) -> DataFrame:
 
 
 def age_from_id_job(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
-    return ages(M.distinct_messages(read_table(spark, data_dir, "age_messages")), as_of)
+    # Only the position and the key are needed, so only they are de-duplicated.
+    keys = read_table(spark, data_dir, "age_messages").select("topic", "partition_id", "msg_offset", "value").distinct()
+    return ages(keys, as_of)
 
 
 AGE_FROM_ID_SQL = f"""SELECT partition_id, msg_offset, value AS id, {age_sql('value', 2026)} AS age

@@ -42,8 +42,10 @@ def valid_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    decoded = M.decode_json_records(M.distinct_messages(_messages(spark, data_dir)))
-    return decoded.select("partition_id", "msg_offset", "id", "name", "sex", "corrupt")
+    # Copies decode alike, so the narrowed decoded rows are de-duplicated instead of whole messages.
+    decoded = M.decode_json_records(_messages(spark, data_dir))
+    narrow = decoded.select("topic", "partition_id", "msg_offset", "id", "name", "sex", "corrupt").distinct()
+    return narrow.drop("topic")
 
 
 DECODE_JSON_RECORDS_SQL = f"""WITH {SCREENED_USER_MESSAGES}
