@@ -92,3 +92,9 @@ def test_job_equals_its_sql(spark, folder, con, name):
     got = rows_of(job(spark, folder))
     want = rows_of_sql(con, sql)
     assert got == want, f"{name}: only job {list((got - want).items())[:3]}, only sql {list((want - got).items())[:3]}"
+
+
+@pytest.mark.parametrize("rows_per_bucket", [300])
+def test_version_history_across_many_buckets(spark, folder, con, rows_per_bucket):
+    got = rows_of(table.cell_version_history(spark, folder, rows_per_bucket=rows_per_bucket))
+    assert got == rows_of_sql(con, table.CELL_VERSION_HISTORY_SQL)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.age import age_from_id
@@ -216,39 +216,44 @@ def cell_version_history(spark: SparkSession, data_dir: str, rows_per_bucket: in
     """Every put cell with the seq range during which its value was current.
 
     valid_to_seq is the first later event that ends the value: the next put
-    of the same cell, or a delete of the key that covers it.  Each of the
-    three event scopes (cell, family, row) is found with a bounded ordered scan over probes (the
-    puts) and events of that kind in the same group.
+    or column delete of the same cell, a delete of its family, or a delete
+    of its row.  Puts and deletes form one stream cut into seq buckets, so
+    a hot key spreads over many tasks.  All three scopes refine the row key:
+    after one shuffle by (row_key, bucket) the row, family and cell windows
+    run in turn on the same partitions, coarsest first.  An end that lies in
+    a later bucket is carried with one summary row per scope key and bucket.
     """
-    # The de-duplicated log feeds three ordered scans; a reliable checkpoint
-    # in the shared folder keeps them from repeating the shuffle.
+    # The de-duplicated log is read by the bucket count and by the scan; a
+    # reliable checkpoint in the shared folder keeps that to one shuffle.
     log = ordered.materialize(_log(spark, data_dir).select("row_key", "seq", "op", "family", "qualifier", "value").distinct())
     # One value per put cell, chosen as everywhere else when a mutation writes a cell twice.
     puts = log.filter(C.is_put()).groupBy(*C.CELL, "seq").agg(
         F.max_by("value", F.struct(F.col("value").isNotNull(), F.col("value"))).alias("value")
     )
-    probes = puts.select(*C.CELL, "seq")
-    ends = None
-    kinds = [
-        (["row_key", "family", "qualifier"], log.filter(C.is_put() | C.is_column_delete())),
-        (["row_key", "family"], log.filter(C.is_family_delete())),
-        (["row_key"], log.filter(C.is_row_delete())),
+    scope = F.when(C.is_column_delete(), "column").when(C.is_family_delete(), "family").otherwise("row")
+    deletes = log.filter(C.is_delete()).select(*C.CELL, "seq", scope.alias("_kind"), F.lit(None).cast("string").alias("value"))
+    events = puts.select(*C.CELL, "seq", F.lit("put").alias("_kind"), "value").unionByName(deletes)
+    bucketed, buckets = ordered.order_buckets(events, "seq", rows_per_bucket)
+    scopes = [
+        (["row_key"], F.col("_kind") == "row", "_row_end"),
+        (["row_key", "family"], F.col("_kind") == "family", "_family_end"),
+        (C.CELL, F.col("_kind").isin("put", "column"), "_cell_end"),
     ]
-    for keys, events in kinds:
-        probe_rows = probes.select(*keys, "seq", F.lit(None).cast("bigint").alias("_event")).distinct()
-        event_rows = events.select(*keys, "seq", F.col("seq").alias("_event")).distinct()
-        both = probe_rows.unionByName(event_rows)
-        bucketed = ordered.with_order_buckets(both, "seq", rows_per_bucket)
-        nxt = ordered.suffix_min_after(bucketed, keys, "seq", "_event", "_next")
-        found = nxt.filter(F.col("_event").isNull()).select(*keys, "seq", "_next")
-        if keys == C.CELL:
-            part = found  # probe rows of the cell scope are the puts themselves
-        else:
-            part = ordered.null_safe_join(probes, found, [*keys, "seq"]).select(*C.CELL, "seq", "_next")
-        ends = part if ends is None else ends.unionByName(part)
-    to_seq = ends.groupBy(*C.CELL, "seq").agg(F.min("_next").alias("valid_to_seq"))
-    return ordered.null_safe_join(puts, to_seq, [*C.CELL, "seq"]).select(
-        *C.CELL, F.col("seq").alias("valid_from_seq"), "valid_to_seq", "value"
+    scanned = bucketed
+    for keys, ends, out in scopes:
+        later = Window.partitionBy(*keys, ordered.BUCKET).orderBy(F.col("seq").desc()).rangeBetween(Window.unboundedPreceding, -1)
+        scanned = scanned.withColumn(out, F.min(F.when(ends, F.col("seq"))).over(later))
+    if buckets > 1:
+        for keys, ends, out in scopes:
+            carried = ordered.later_bucket_min(bucketed, keys, F.when(ends, F.col("seq")), "_carried")
+            scanned = ordered.null_safe_join(scanned, carried, [*keys, ordered.BUCKET]).withColumn(
+                out, F.least(out, "_carried")
+            ).drop("_carried")
+    return scanned.filter(F.col("_kind") == "put").select(
+        *C.CELL,
+        F.col("seq").alias("valid_from_seq"),
+        F.least("_cell_end", "_family_end", "_row_end").alias("valid_to_seq"),
+        "value",
     )
 
 
