@@ -30,7 +30,8 @@ def screened_fields(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame
     Copies of a message are identical, so they decode alike: narrowing the
     decoded rows first and de-duplicating them gives the same rows as
     de-duplicating whole messages, while the shuffle carries a few short
-    columns instead of every payload.
+    columns instead of every payload.  Jobs that keep every decoded field
+    gain little from this and de-duplicate whole messages before parsing.
     """
     screened = M.screen_payloads(_messages(spark, data_dir))
     return screened.select("topic", "partition_id", "msg_offset", *cols).distinct()
@@ -42,10 +43,8 @@ def valid_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    # Copies decode alike, so the narrowed decoded rows are de-duplicated instead of whole messages.
-    decoded = M.decode_json_records(_messages(spark, data_dir))
-    narrow = decoded.select("topic", "partition_id", "msg_offset", "id", "name", "sex", "corrupt").distinct()
-    return narrow.drop("topic")
+    decoded = M.decode_json_records(M.distinct_messages(_messages(spark, data_dir)))
+    return decoded.select("partition_id", "msg_offset", "id", "name", "sex", "corrupt")
 
 
 DECODE_JSON_RECORDS_SQL = f"""WITH {SCREENED_USER_MESSAGES}
@@ -98,7 +97,7 @@ def write_screened(screened: DataFrame, valid_path: str, reject_path: str, stric
 
 
 def records_to_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    valid = M.valid_records(screened_fields(spark, data_dir, "valid", "id", "name", "sex"))
+    valid = M.valid_records(screened_messages(spark, data_dir))
     return M.records_to_cells(valid).select("partition_id", "msg_offset", "row_key", "family", "qualifier", "value")
 
 
