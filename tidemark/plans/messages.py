@@ -65,9 +65,9 @@ def screen_payloads(spark: SparkSession, data_dir: str, output_dir: str | None =
     valid = spark.read.parquet(f"{out}/valid").select(
         "partition_id", "msg_offset", F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason"), "id", "name", "sex"
     )
-    rejects = spark.read.parquet(f"{out}/rejects").select("partition_id", "msg_offset", "value", "reason")
-    decoded = screened.select("partition_id", "msg_offset", "id", "name", "sex")
-    rejected = rejects.join(decoded, ["partition_id", "msg_offset"]).select(
+    # Rejects keep whatever fields decoded, so both outputs are read back
+    # without screening the topic a second time.
+    rejected = spark.read.parquet(f"{out}/rejects").select(
         "partition_id", "msg_offset", F.lit(False).alias("valid"), "reason", "id", "name", "sex"
     )
     return valid.unionByName(rejected)
@@ -78,7 +78,7 @@ SELECT partition_id, msg_offset, valid, reason, id, name, sex FROM screened"""
 
 
 def write_screened(screened: DataFrame, valid_path: str, reject_path: str, strict: bool = False) -> None:
-    """Write valid records and rejects (raw value and reason) to separate outputs.
+    """Write valid records and rejects (raw value, reason and any fields that decoded) to separate outputs.
 
     In strict mode the first reject fails the batch before anything is written.
     """
@@ -92,7 +92,7 @@ def write_screened(screened: DataFrame, valid_path: str, reject_path: str, stric
         "topic", "partition_id", "msg_offset", "ts", "id", "name", "sex"
     ).write.mode("overwrite").parquet(valid_path)
     screened.filter(~F.col("valid")).select(
-        "topic", "partition_id", "msg_offset", "ts", "msg_key", "value", "reason"
+        "topic", "partition_id", "msg_offset", "ts", "msg_key", "value", "reason", "id", "name", "sex"
     ).write.mode("overwrite").parquet(reject_path)
 
 
