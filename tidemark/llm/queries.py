@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.exact_dedup import exact_duplicates
+from tidemark.llm.piece_codec import Vocabulary, encode_documents
 from tidemark.llm.secret_scan import KINDS as SECRET_KINDS
 from tidemark.llm.secret_scan import find_secrets
 from tidemark.llm.spans import count_of_kind, span_list
+from tidemark.llm.toxicity import FactorizationMachine, score_documents, train
 from tidemark.llm.url_reputation import judge_urls
 from tidemark.sources.tables import read_table
 
@@ -38,3 +42,36 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [count_of_kind("secrets", kind).alias(f"n_{kind}") for kind in SECRET_KINDS[:3]]
     known = F.filter("secrets", lambda s: s["kind"] != "entropy")
     return found.select("doc_id", *counts, F.sha2(span_list(known), 256).alias("base_sha256"), span_list(F.col("secrets")).alias("spans"))
+
+
+#: Score from which a document counts as toxic.
+TOXIC_FROM = 0.3
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """A quarter of all documents, by their id, whose labels are never learned from."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def toxicity_machine(docs: DataFrame, spark: SparkSession, data_dir: str) -> FactorizationMachine:
+    """A machine trained on the labelled documents that are not held out."""
+    return train(docs, read_table(spark, data_dir, "labels").where(~held_out()))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score, and whether its label was held out from training."""
+    docs = read_table(spark, data_dir, "documents")
+    return score_documents(docs, toxicity_machine(docs, spark, data_dir)).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    )
+
+
+def piece_vocabulary(folder: str | None = None) -> Vocabulary:
+    """The 32,000-piece vocabulary in ``folder``, or in the folder that TOKENIZER_DIR names."""
+    return Vocabulary.load(os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document as ids of vocabulary pieces, with their number."""
+    encoded = encode_documents(read_table(spark, data_dir, "documents"), piece_vocabulary(tokenizer_dir))
+    return encoded.select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"))
