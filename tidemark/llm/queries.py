@@ -14,6 +14,7 @@ from tidemark.llm.secret_scan import find_secrets
 from tidemark.llm.spans import count_of_kind, span_list
 from tidemark.llm.toxicity import FactorizationMachine, score_documents, train
 from tidemark.llm.url_reputation import judge_urls
+from tidemark.llm.vector_search import nearest_vectors
 from tidemark.sources.tables import read_table
 
 #: Explicit url rules: verdict and host with the start of the path.
@@ -75,3 +76,8 @@ def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     """Every document as ids of vocabulary pieces, with their number."""
     encoded = encode_documents(read_table(spark, data_dir, "documents"), piece_vocabulary(tokenizer_dir))
     return encoded.select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest of all embeddings for every twentieth one."""
+    return nearest_vectors(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
