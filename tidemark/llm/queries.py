@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.exact_dedup import exact_duplicates
+from tidemark.llm.near_dedup import near_duplicates
 from tidemark.llm.piece_codec import Vocabulary, encode_documents
 from tidemark.llm.secret_scan import KINDS as SECRET_KINDS
 from tidemark.llm.secret_scan import find_secrets
@@ -81,3 +82,8 @@ def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest of all embeddings for every twentieth one."""
     return nearest_vectors(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def near_document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 85 % of their five-word shingles, and the one of each that stays."""
+    return near_duplicates(read_table(spark, data_dir, "documents"))
