@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.exact_dedup import exact_duplicates
 from tidemark.llm.near_dedup import near_duplicates
+from tidemark.llm.passage_dedup import remove_repeated_passages
 from tidemark.llm.piece_codec import Vocabulary, encode_documents
 from tidemark.llm.secret_scan import KINDS as SECRET_KINDS
 from tidemark.llm.secret_scan import find_secrets
@@ -87,3 +88,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their five-word shingles, and the one of each that stays."""
     return near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents without passages of 50 words or more that another one holds."""
+    rest = remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    return rest.withColumn("n_chars", F.length("text").cast("long"))
