@@ -24,6 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.shingles import text_blocks
+
 SPACE = "▁"
 UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
@@ -241,18 +243,6 @@ def decode_ids(vocabulary: Vocabulary, ids: list[int]) -> str:
     return text[1:] if text.startswith(" ") else text
 
 
-def _blocks(texts: list[str], most: int) -> Iterator[tuple[int, int]]:
-    """Ranges of rows with about ``most`` characters each, one row at least."""
-    begin, size = 0, 0
-    for i, t in enumerate(texts):
-        size += len(t)
-        if size >= most:
-            yield begin, i + 1
-            begin, size = i + 1, 0
-    if begin < len(texts):
-        yield begin, len(texts)
-
-
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text",
                      block_chars: int = 4_000_000) -> DataFrame:
     """Every document's ids: id and ``token_ids``.
@@ -268,7 +258,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc
         encoder = encoder_of(shared.value)
         for batch in batches:
             texts = batch.column(1).to_pylist()
-            for a, b in _blocks(texts, block_chars):
+            for a, b in text_blocks(texts, block_chars):
                 ids, ends = encoder.encode(texts[a:b])
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
                 yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], lists], names=[id_col, "token_ids"])

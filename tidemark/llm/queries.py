@@ -8,8 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.exact_dedup import exact_duplicates
+from tidemark.llm.mixture import mixing_rates
 from tidemark.llm.near_dedup import near_duplicates
 from tidemark.llm.passage_dedup import remove_repeated_passages
+from tidemark.llm.personal_data import KINDS as PERSONAL_KINDS
+from tidemark.llm.personal_data import find_personal_data
 from tidemark.llm.piece_codec import Vocabulary, encode_documents
 from tidemark.llm.secret_scan import KINDS as SECRET_KINDS
 from tidemark.llm.secret_scan import find_secrets
@@ -94,3 +97,27 @@ def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> D
     """The documents without passages of 50 words or more that another one holds."""
     rest = remove_repeated_passages(read_table(spark, data_dir, "documents"))
     return rest.withColumn("n_chars", F.length("text").cast("long"))
+
+
+#: Wanted shares of tokens by language.
+LANGUAGE_SHARES = {"en": 0.5, "de": 0.2, "es": 0.15, "fr": 0.15}
+
+
+def labelled_languages(docs: DataFrame, spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of the documents that people have labelled."""
+    checked = read_table(spark, data_dir, "labels").select("doc_id").distinct()
+    return docs.select("doc_id", F.col("lang").alias("domain")).join(checked, "doc_id")
+
+
+def language_mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often to take each document for the wanted shares of languages at the corpus's size."""
+    docs = read_table(spark, data_dir, "documents")
+    return mixing_rates(docs, labelled_languages(docs, spark, data_dir), LANGUAGE_SHARES)
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts per kind, a digest of those spans, and all spans with the revealing words."""
+    found = find_personal_data(read_table(spark, data_dir, "documents"))
+    counts = [count_of_kind("found", kind).alias(f"n_{kind}") for kind in PERSONAL_KINDS[:4]]
+    entities = F.filter("found", lambda s: s["kind_no"] < 4)
+    return found.select("doc_id", *counts, F.sha2(span_list(entities), 256).alias("base_sha256"), span_list(F.col("found")).alias("spans"))

@@ -28,12 +28,11 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(steps)
 
 
-def shingle_sets(texts: list[str], words: int = 5) -> list[np.ndarray]:
-    """Each text's distinct shingles of so many words, sorted.
+def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of all texts, and where each text's words begin (and the last one's end).
 
-    Words are runs of anything but blanks, A-Z in lower case.  A text with
-    fewer words is one shingle; one without words has none.  All words of all
-    texts are hashed at once from running sums of a polynomial.
+    Words are runs of anything but blanks, A-Z in lower case.  All are hashed
+    at once from running sums of a polynomial.
     """
     data = [t.encode() for t in texts]
     text = _LOWER[np.frombuffer(b" " + b" ".join(data) + b" ", np.uint8)]
@@ -42,7 +41,15 @@ def shingle_sets(texts: list[str], words: int = 5) -> list[np.ndarray]:
     start, end = edges[::2], edges[1::2]
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_VALUES[text] * _powers(_BASE, len(text)))])
     word = mixed((sums[end] - sums[start]) * _powers(_INVERSE, len(text))[start])
-    of_text = np.searchsorted(start, np.cumsum([0] + [len(d) + 1 for d in data]))
+    return word, np.searchsorted(start, np.cumsum([0] + [len(d) + 1 for d in data]))
+
+
+def shingle_sets(texts: list[str], words: int = 5) -> list[np.ndarray]:
+    """Each text's distinct shingles of so many words, sorted.
+
+    A text with fewer words is one shingle; one without words has none.
+    """
+    word, of_text = word_hashes(texts)
     long = np.zeros(max(0, len(word) - words + 1), np.uint64)
     for k in range(words):
         long = mixed(long + word[k : k + len(long)] + np.uint64(k))

@@ -12,10 +12,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import SparkContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.lineage import checkpointed
+from tidemark.llm.shingles import text_blocks
 
 #: Terms are whole words and their first so many bytes, which words of one stem share.
 PREFIXES = (4, 5, 6, 7, 8)
@@ -76,15 +78,6 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
 
-def _blocks(texts: list[str]) -> Iterator[tuple[int, int]]:
-    begin, size = 0, 0
-    for i, t in enumerate(texts):
-        size += len(t)
-        if size >= BLOCK_CHARS or i == len(texts) - 1:
-            yield begin, i + 1
-            begin, size = i + 1, 0
-
-
 def fit_machine(rows: list[tuple[int, list[int]]], terms: list[int], rank: int = 8, epochs: int = 40, rate: float = 0.02,
                 decay: float = 1e-4, seed: int = 7) -> FactorizationMachine:
     """Fits label and term rows by Adam on the logistic loss.  Without both labels the score is constant."""
@@ -137,7 +130,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     def terms_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(1).to_pylist()
-            for a, b in _blocks(texts):
+            for a, b in text_blocks(texts, BLOCK_CHARS):
                 owner, term = hashed_terms(texts[a:b])
                 pairs = np.unique(owner.astype(np.int64) << BITS | term)
                 ends = np.searchsorted(pairs, np.arange(b - a + 1, dtype=np.int64) << BITS)
@@ -160,6 +153,20 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     return fit_machine([(r.label, r.terms) for r in rows.select("label", known.alias("terms")).collect()], used)
 
 
+def score_column(machine: FactorizationMachine, text: Column) -> Column:
+    """The machine's score of a text column; a null text counts as empty."""
+    shared = SparkContext.getOrCreate().broadcast(machine)
+
+    @F.pandas_udf("double")
+    def score(texts):
+        import pandas as pd
+
+        texts = texts.tolist()
+        return pd.Series(np.concatenate([shared.value.score(texts[a:b]) for a, b in text_blocks(texts, BLOCK_CHARS)] or [np.zeros(0)]))
+
+    return score(F.coalesce(text, F.lit("")))
+
+
 def score_documents(docs: DataFrame, machine: FactorizationMachine, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every document's id and ``score``, the probability of the label.
 
@@ -167,13 +174,4 @@ def score_documents(docs: DataFrame, machine: FactorizationMachine, id_col: str
     as empty and gets the score of a text without known terms.  Repeated rows
     are kept; other columns are not read; an empty input gives no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(machine)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for a, b in _blocks(texts):
-                yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], pa.array(shared.value.score(texts[a:b]))], names=[id_col, "score"])
-
-    rows = docs.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
-    return rows.mapInArrow(score, f"`{id_col}` {rows.schema[id_col].dataType.simpleString()}, score double")
+    return docs.select(id_col, score_column(machine, F.col(text_col)).alias("score"))
