@@ -1,15 +1,17 @@
 """Decoding JSON message payloads under strict JSON.
 
-A payload is parsed once into a VARIANT.  It is an object when it parses and
-its text, without surrounding JSON white space, starts with `{` and ends with
-`}`; single quotes, truncation, arrays and the literal `null` are therefore
-corrupt.  Fields are looked up by exact (case-sensitive) name: strings come
+A payload is parsed once into a VARIANT.  The parser stops after the first
+value, so the payload is wrapped in an array that ends with the payload's own
+hash: text after the object, or a second object, keeps the hash from being read
+back.  Single quotes, truncation, arrays and the literal `null` are corrupt too.  Fields are looked up by exact (case-sensitive) name: strings come
 back unescaped, numbers and booleans as their JSON text, and absent or JSON
 null members as null.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,8 +34,15 @@ def is_blank(stripped_text: Column) -> Column:
 
 
 def parse(value: Column | str) -> Column:
-    """VARIANT of a payload, null when it is not valid JSON."""
-    return F.try_parse_json(_col(value))
+    """VARIANT of a payload, null when it is not exactly one valid JSON value."""
+    mark = F.xxhash64(_col(value)).cast("string")
+    wrapped = F.try_parse_json(F.concat(F.lit("["), _col(value), F.lit(',"'), mark, F.lit('"]')))
+
+    def payload(w: Column) -> Column:
+        return F.when(F.try_variant_get(w, "$[1]", "string") == mark, F.try_variant_get(w, "$[0]", "variant"))
+
+    # A lambda's argument is computed once, so the payload is parsed once.
+    return F.get(F.transform(F.array(wrapped), payload), F.lit(0))
 
 
 def is_object(stripped_text: Column, parsed: Column) -> Column:
@@ -41,9 +50,19 @@ def is_object(stripped_text: Column, parsed: Column) -> Column:
     return parsed.isNotNull() & stripped_text.startswith("{") & stripped_text.endswith("}")
 
 
-def field(parsed: Column, name: str) -> Column:
-    """Top-level member `name` as a string (null if absent or JSON null)."""
-    return F.try_variant_get(parsed, f"$.{name}", "string")
+def field(parsed: Column, name: str, value: Column | str) -> Column:
+    """Top-level member `name` as a string (null if absent or JSON null).
+
+    A VARIANT keeps a number's value but not its spelling (`1.50`, `1e3`), so
+    numbers are read from the payload: the last one under this name that has
+    the parsed value.
+    """
+    text = F.try_variant_get(parsed, f"$.{name}", "string")
+    number = rf'"{re.escape(name)}"\s*:\s*(-?[0-9][0-9.eE+-]*)'
+    kind = json_type(F.schema_of_variant(F.try_variant_get(parsed, f"$.{name}", "variant")))
+    same = F.filter(F.regexp_extract_all(_col(value), F.lit(number), F.lit(1)), lambda n: n.try_cast("double") == text.try_cast("double"))
+    spelled = F.when(kind == "number", F.coalesce(F.try_element_at(same, F.lit(-1)), text)).otherwise(text)
+    return F.when(_col(value).rlike(number), spelled).otherwise(text)
 
 
 def json_type(schema: Column) -> Column:

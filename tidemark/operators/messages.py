@@ -43,7 +43,7 @@ def decode_json_records(messages: DataFrame, fields=USER_FIELDS) -> DataFrame:
     out = out.withColumn("_object", ~F.col("_blank") & P.is_object(F.col("_t"), F.col("_v")))
     out = out.withColumn("corrupt", ~F.col("_blank") & ~F.col("_object"))
     for name in fields:
-        out = out.withColumn(name, F.when(F.col("_object"), P.field(F.col("_v"), name)))
+        out = out.withColumn(name, F.when(F.col("_object"), P.field(F.col("_v"), name, "value")))
     return out.drop("_v", "_t", "_object")
 
 

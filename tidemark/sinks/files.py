@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -28,10 +29,24 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
+    """Move a folder to a path that doesn't exist yet; False when another writer made it first.
+
+    `FileSystem.rename` would move the folder into an existing target and
+    report success; `FileContext.rename` refuses.
+    """
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
     fs, s = _fs(spark, src)
     _, d = _fs(spark, dst)
     fs.mkdirs(d.getParent())
-    return bool(fs.rename(s, d))
+    hadoop = jvm.org.apache.hadoop.fs
+    context = hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        context.rename(s, d, gateway.new_array(getattr(hadoop, "Options$Rename"), 0))
+    except Py4JJavaError as error:
+        if "FileAlreadyExistsException" not in error.java_exception.getClass().getName():
+            raise
+        return False
+    return True
 
 
 def delete_own(spark: SparkSession, path: str) -> None:

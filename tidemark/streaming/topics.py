@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from tidemark.operators.offsets import read_from_positions
-from tidemark.sinks.files import exists
+from tidemark.sinks.files import _fs
 
 MESSAGE_SCHEMA = StructType(
     [
@@ -101,5 +101,9 @@ def from_positions(messages: DataFrame, positions: DataFrame, default_start: int
 
 
 def has_checkpoint(spark: SparkSession, checkpoint_dir: str) -> bool:
-    """True when a streaming checkpoint has committed at least one batch."""
-    return exists(spark, f"{checkpoint_dir.rstrip('/')}/commits/0")
+    """True when a streaming checkpoint has committed at least one batch.
+
+    Spark keeps the newest commits only, so any commit counts, not the first.
+    """
+    fs, commits = _fs(spark, f"{checkpoint_dir.rstrip('/')}/commits")
+    return fs.exists(commits) and any(s.getPath().getName().isdigit() for s in fs.listStatus(commits))
