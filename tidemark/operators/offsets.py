@@ -147,15 +147,18 @@ def overcommitted_partitions(ledger: DataFrame, ends: DataFrame) -> DataFrame:
     )
 
 
-def ledger_regressions(ledger: DataFrame, rows_per_bucket: int = 2_000_000) -> DataFrame:
+DAY_MICROS = 86_400_000_000
+
+
+def ledger_regressions(ledger: DataFrame) -> DataFrame:
     """Commits whose until_offset is below that of the commit just before them.
 
     A partition's commit history grows with every batch, so the "previous
-    commit" is found with a bucketed scan over commit time rather than one
-    window over the whole history.
+    commit" is found within each day's commits, and across days from one row
+    per partition and day.
     """
     commits = ledger.distinct().withColumn("_at", F.unix_micros("committed_at"))
-    bucketed = ordered.with_order_buckets(commits, "_at", rows_per_bucket)
+    bucketed = commits.withColumn(ordered.BUCKET, F.floor(F.col("_at") / DAY_MICROS))
     prev = ordered.previous_value(bucketed, LEDGER_KEY, ["_at", "batch_id", "until_offset"], "until_offset", "prev_until_offset")
     return prev.filter(F.col("until_offset") < F.col("prev_until_offset")).select(
         *LEDGER_KEY, "batch_id", "prev_until_offset", "until_offset"
@@ -172,10 +175,14 @@ def duplicate_deliveries(messages: DataFrame) -> DataFrame:
 
 
 def offset_gaps(messages: DataFrame, rows_per_bucket: int = 2_000_000) -> DataFrame:
-    """Maximal runs of absent offsets between 0 and each partition's largest offset."""
+    """Maximal runs of absent offsets between 0 and each partition's largest offset.
+
+    Offsets are unique within a partition, so a fixed range of them bounds the
+    rows of a bucket whatever the partition's size.
+    """
     keys = ["topic", "partition_id"]
-    present = ordered.materialize(messages.select(*keys, "msg_offset").distinct())
-    bucketed = ordered.with_order_buckets(present, "msg_offset", rows_per_bucket)
+    present = messages.select(*keys, "msg_offset").distinct()
+    bucketed = present.withColumn(ordered.BUCKET, F.floor(F.col("msg_offset") / rows_per_bucket))
     nxt = ordered.suffix_min_after(bucketed, keys, "msg_offset", "msg_offset", "next_offset")
     inner = nxt.filter(F.col("next_offset") > F.col("msg_offset") + 1).select(
         *keys, (F.col("msg_offset") + 1).alias("gap_from"), F.col("next_offset").alias("gap_until")
@@ -193,8 +200,8 @@ def late_messages(messages: DataFrame, threshold_seconds: int = 60, rows_per_buc
     """Messages whose ts lags the greatest ts at smaller offsets of their partition by more than the threshold."""
     keys = ["topic", "partition_id"]
     distinct = messages.select(*keys, "msg_offset", "ts").distinct()  # copies are identical
-    staged = ordered.materialize(distinct.withColumn("_us", F.unix_micros("ts")))
-    bucketed = ordered.with_order_buckets(staged, "msg_offset", rows_per_bucket)
+    staged = distinct.withColumn("_us", F.unix_micros("ts"))
+    bucketed = staged.withColumn(ordered.BUCKET, F.floor(F.col("msg_offset") / rows_per_bucket))
     prior = ordered.prefix_max_before(bucketed, keys, "msg_offset", "_us", "_prior_us")
     lateness = F.col("_prior_us") - F.col("_us")
     return prior.filter(lateness > threshold_seconds * 1_000_000).select(

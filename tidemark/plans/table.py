@@ -198,7 +198,7 @@ ORDER BY rank LIMIT 100"""
 def out_of_order_mutations(spark: SparkSession, data_dir: str, rows_per_bucket: int = 2_000_000) -> DataFrame:
     """Mutations that arrived in a later batch than some newer mutation of their key."""
     muts = ordered.materialize(_log(spark, data_dir).groupBy("row_key", "seq").agg(F.min("batch_id").alias("batch_id")))
-    bucketed = ordered.with_order_buckets(muts, "seq", rows_per_bucket)
+    bucketed = ordered.with_order_buckets(muts, ["row_key"], "seq", rows_per_bucket)
     newer = ordered.suffix_min_after(bucketed, ["row_key"], "seq", "batch_id", "first_newer_batch")
     return newer.filter(F.col("first_newer_batch") < F.col("batch_id")).select(
         "row_key", "seq", "batch_id", "first_newer_batch"
@@ -217,13 +217,13 @@ def cell_version_history(spark: SparkSession, data_dir: str, rows_per_bucket: in
 
     valid_to_seq is the first later event that ends the value: the next put
     or column delete of the same cell, a delete of its family, or a delete
-    of its row.  Puts and deletes form one stream cut into seq buckets, so
-    a hot key spreads over many tasks.  All three scopes refine the row key:
+    of its row.  Puts and deletes form one stream; a hot key's is cut into
+    seq buckets and spreads over many tasks.  All three scopes refine the row key:
     after one shuffle by (row_key, bucket) the row, family and cell windows
     run in turn on the same partitions, coarsest first.  An end that lies in
     a later bucket is carried with one summary row per scope key and bucket.
     """
-    # The de-duplicated log is read by the bucket count and by the scan; a
+    # The de-duplicated log is read by the count per key and by the scan; a
     # reliable checkpoint in the shared folder keeps that to one shuffle.
     log = ordered.materialize(_log(spark, data_dir).select("row_key", "seq", "op", "family", "qualifier", "value").distinct())
     # One value per put cell, chosen as everywhere else when a mutation writes a cell twice.
@@ -233,7 +233,7 @@ def cell_version_history(spark: SparkSession, data_dir: str, rows_per_bucket: in
     scope = F.when(C.is_column_delete(), "column").when(C.is_family_delete(), "family").otherwise("row")
     deletes = log.filter(C.is_delete()).select(*C.CELL, "seq", scope.alias("_kind"), F.lit(None).cast("string").alias("value"))
     events = puts.select(*C.CELL, "seq", F.lit("put").alias("_kind"), "value").unionByName(deletes)
-    bucketed, buckets = ordered.order_buckets(events, "seq", rows_per_bucket)
+    bucketed = ordered.with_order_buckets(events, ["row_key"], "seq", rows_per_bucket)
     scopes = [
         (["row_key"], F.col("_kind") == "row", "_row_end"),
         (["row_key", "family"], F.col("_kind") == "family", "_family_end"),
@@ -243,12 +243,11 @@ def cell_version_history(spark: SparkSession, data_dir: str, rows_per_bucket: in
     for keys, ends, out in scopes:
         later = Window.partitionBy(*keys, ordered.BUCKET).orderBy(F.col("seq").desc()).rangeBetween(Window.unboundedPreceding, -1)
         scanned = scanned.withColumn(out, F.min(F.when(ends, F.col("seq"))).over(later))
-    if buckets > 1:
-        for keys, ends, out in scopes:
-            carried = ordered.later_bucket_min(bucketed, keys, F.when(ends, F.col("seq")), "_carried")
-            scanned = ordered.null_safe_join(scanned, carried, [*keys, ordered.BUCKET]).withColumn(
-                out, F.least(out, "_carried")
-            ).drop("_carried")
+    for keys, ends, out in scopes:
+        carried = ordered.later_bucket_min(bucketed, keys, F.when(ends, F.col("seq")), "_carried")
+        scanned = ordered.null_safe_join(scanned, carried, [*keys, ordered.BUCKET]).withColumn(
+            out, F.least(out, "_carried")
+        ).drop("_carried")
     return scanned.filter(F.col("_kind") == "put").select(
         *C.CELL,
         F.col("seq").alias("valid_from_seq"),
