@@ -111,7 +111,8 @@ def mixed_documents(docs: DataFrame, rates: DataFrame) -> DataFrame:
     gives the same mix.
     """
     one = rates.where(F.col("doc_id").isNotNull()).groupBy(F.col("doc_id").alias("_id")).agg(F.max("rate").alias("_rate"))
-    chance = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1_000_000)) / 1_000_000
+    whole = docs.select(F.col("doc_id").alias("_id"), F.struct("*").alias("doc")).join(one, "_id", "left")
+    chance = F.pmod(F.xxhash64("_id", F.lit("mix")), F.lit(1_000_000)) / 1_000_000
     times = F.floor(F.coalesce("_rate", F.lit(1.0)) + chance).cast("int")
-    joined = docs.join(one, F.col("doc_id") == F.col("_id"), "left").withColumn("_times", times).where("_times > 0")
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*docs.columns)
+    return whole.select("doc", times.alias("times")).where("times > 0").select(
+        "doc", F.explode(F.sequence(F.lit(1), F.col("times"))).alias("copy")).select("doc.*")

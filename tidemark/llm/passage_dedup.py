@@ -97,5 +97,8 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = 50, id_col: str
 
         return pd.Series([t if t is None or p is None else without_passages(t, {*p}, least_words) for t, p in zip(text, places, strict=True)], dtype=object)
 
-    joined = docs.withColumn("_id", key).join(repeated, "_id", "left").withColumn(text_col, rest(F.col(text_col), "_repeated"))
-    return joined.where(F.col("_repeated").isNull() | F.col(text_col).isNull() | F.col(text_col).rlike(r"\S")).select(*docs.columns)
+    # The row travels as one column, so no name of its own can clash.
+    whole = docs.select(key.alias("_id"), F.struct("*").alias("doc")).join(repeated, "_id", "left")
+    text = F.col("doc").getField(text_col)
+    changed = whole.select("doc", F.col("_repeated").isNull().alias("untouched"), rest(text, "_repeated").alias("rest"))
+    return changed.where(F.col("untouched") | F.col("rest").rlike(r"\S")).select(F.col("doc").withField(f"`{text_col}`", F.col("rest")).alias("doc")).select("doc.*")

@@ -201,5 +201,6 @@ def sanitised_documents(docs: DataFrame, found: DataFrame, id_col: str = "doc_id
                           for t, s in zip(text, spans, strict=True)], dtype=object)
 
     spans = found.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("_id"), F.col("found").alias("_found")).dropDuplicates(["_id"])
-    joined = docs.join(spans, F.col(id_col) == F.col("_id"), "left")
-    return joined.withColumn(text_col, hide(F.col(text_col), "_found")).select(*docs.columns)
+    whole = docs.select(F.col(id_col).alias("_id"), F.struct("*").alias("doc")).join(spans, "_id", "left")
+    hidden = hide(F.col("doc").getField(text_col), "_found").alias("hidden")
+    return whole.select("doc", hidden).select(F.col("doc").withField(f"`{text_col}`", F.col("hidden")).alias("doc")).select("doc.*")
