@@ -11,6 +11,7 @@ from tidemark.functions.age import age_from_id
 from tidemark.operators.messages import decode_json_records
 from tidemark.plans import cdc
 from tidemark.sinks.files import exists, rename
+from tidemark.streaming import counts
 from tidemark.streaming.topics import MESSAGE_SCHEMA
 
 NOON = dt.datetime(2026, 3, 1, 12)
@@ -77,3 +78,12 @@ def test_payloads_decode_strictly(spark, payload, corrupt, number):
 def test_a_birth_year_with_a_line_feed_is_unreadable(spark):
     ids = spark.createDataFrame([("110101199\n0101123",), ("110101" + "1990" + "0101123",)], "id string")
     assert [r[0] for r in ids.select(age_from_id(F.col("id"), "2026-03-08")).collect()] == [None, 36]
+
+
+def test_minute_counts_take_each_message_once_across_batches(spark, scratch):
+    folder, work = f"{scratch}/user_messages.parquet", f"{scratch}/work"
+    land(spark, folder, [(0, 0, "a", "x", 0), (0, 1, "a", "x", 59), (0, 40_000, "a", "x", 30), (1, 0, "a", "x", 61)])
+    counts.windowed_message_counts(spark, folder, work, file_glob="*")
+    land(spark, folder, [(0, 1, "a", "x", 59), (0, 2, "a", "x", 1), (1, 0, "a", "x", 61)])
+    got = counts.windowed_message_counts(spark, folder, work, file_glob="*").orderBy("partition_id").collect()
+    assert [(r.partition_id, r.messages) for r in got] == [(0, 4), (1, 1)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import heapq
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -127,7 +128,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, id_col: s
 
     Equal vectors score alike, so only the k + 1 smallest ids of each can be
     among anyone's neighbours, and each distinct query is searched once.
-    Leaves are split into blocks of ``block_rows`` rows and queries.
+    Leaves are gathered in, or split into, blocks of about ``block_rows`` rows,
+    and a query travels once to each block that holds any of its leaves.
 
     Scores are double precision, ties go to the smaller id.  Null, zero and
     non-finite vectors, those with null components and those whose length
@@ -162,32 +164,45 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, id_col: s
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     visits = _calibrated_visits(filed, some, tree, k, recall)
 
+    bins = _bins(held, block_rows)
+
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
-            for query, vector in zip(batch["query_class"], batch["vector"], strict=True):
-                seen = 0
+            opened = []
+            for vector in batch["vector"]:
+                seen, leaves = 0, defaultdict(list)
                 for n, leaf in enumerate(shared.value.best_first(np.asarray(vector, np.float64))):
                     if n >= visits and seen > k:
                         break
                     seen += held[leaf]
-                    out.append((query, vector, leaf))
-            yield pd.DataFrame(out, columns=["query_class", "vector", "leaf"])
-
-    routed = asking.select("query_class", "vector").mapInPandas(route, f"query_class long, vector {kind}, leaf int")
-    most_queries = 1 + asking.count() // block_rows
-    blocks = F.get(F.array(*[F.lit(int(1 + n // block_rows)) for n in held]), F.col("leaf"))
-    left = routed.withColumn("query_block", F.pmod(F.xxhash64("query_class"), F.lit(most_queries))).withColumn(
-        "block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    right = filed.withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks).cast("int")).withColumn(
-        "query_block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(most_queries - 1).cast("long"))))
+                    for b in bins[leaf]:
+                        leaves[b].append(leaf)
+                opened.append([{"bin": b, "leaves": x} for b, x in leaves.items()])
+            yield batch.assign(opened=opened)
+
+    routed = asking.select("query_class", "vector").mapInPandas(
+        route, f"query_class long, vector {kind}, opened array<struct<bin:int,leaves:array<int>>>")
+    query_blocks = 1 + asking.count() // block_rows
+    left = routed.select("query_class", "vector", F.inline("opened")).withColumn("query_block", F.pmod(F.xxhash64("query_class"), F.lit(query_blocks)))
+    first = F.get(F.array(*[F.lit(b[0]) for b in bins]), F.col("leaf"))
+    many = F.get(F.array(*[F.lit(len(b)) for b in bins]), F.col("leaf"))
+    right = filed.withColumn("bin", (first + F.pmod(F.xxhash64("vec_id"), many)).cast("int")).withColumn(
+        "query_block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(query_blocks - 1).cast("long"))))
 
     def compare(queries: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
-        if queries.empty or block.empty:
-            return pd.DataFrame({"query_class": [], "vec_id": [], "score": []})
-        return _top(queries["query_class"].to_numpy(), _matrix(queries["vector"]), block["vec_id"].to_numpy(), _matrix(block["vector"]), k + 1)
-
-    key = ["leaf", "block", "query_block"]
+        found = [pd.DataFrame({"query_class": [], "vec_id": [], "score": []})]
+        if len(queries) and len(block):
+            ids, vectors = queries["query_class"].to_numpy(), _matrix(queries["vector"])
+            asker = np.repeat(np.arange(len(queries)), queries["leaves"].map(len))
+            asked = np.concatenate(queries["leaves"].to_list())
+            for leaf, rows in block.groupby("leaf"):
+                here = asker[asked == leaf]
+                if len(here):
+                    found.append(_top(ids[here], vectors[here], rows["vec_id"].to_numpy(), _matrix(rows["vector"]), k + 1))
+        best = pd.concat(found).sort_values(["query_class", "score", "vec_id"], ascending=[True, False, True])
+        return best.groupby("query_class").head(k + 1)
+
+    key = ["bin", "query_block"]
     found = left.groupBy(*key).cogroup(right.groupBy(*key)).applyInPandas(compare, "query_class long, vec_id long, score double")
     best = found.withColumn("place", _best("query_class")).where(F.col("place") <= k + 1).drop("place")
     members = rows.where(is_query).select(F.col("vec_id").alias("query_id"), "vector").join(asking, "vector").select("query_id", "query_class")
@@ -198,6 +213,17 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, id_col: s
     )
 
 
+def _bins(held: np.ndarray, block_rows: int) -> list[list[int]]:
+    """The blocks of each leaf: neighbouring small leaves share one, large leaves have several of their own."""
+    bins, bin_no, filled = [], 0, 0
+    for n in held.tolist():
+        if filled and filled + n > block_rows:
+            bin_no, filled = bin_no + 1, 0
+        bins.append(list(range(bin_no, bin_no + max(1, -(-n // block_rows)))))
+        bin_no, filled = bins[-1][-1], filled + n
+    return bins
+
+
 def _calibrated_visits(filed: DataFrame, some: pd.DataFrame, tree: Tree, k: int, recall: float) -> int:
     """The number of leaves that finds the wanted share of some queries' true neighbours among all rows."""
     ids, queries = some["query_class"].to_numpy(), _matrix(some["vector"])

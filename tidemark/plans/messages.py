@@ -52,7 +52,7 @@ SELECT partition_id, msg_offset, id, name, sex, corrupt FROM screened"""
 
 
 def screen_payloads(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
-    """Screened messages; valid records and rejects are also written apart under `output_dir`.
+    """Screened messages; valid records and rejects are also written apart, as `valid=true` and `valid=false` under `output_dir`.
 
     Without `output_dir` a new folder under the session's checkpoint root is
     used.  In strict mode the first reject fails the job before any write.
@@ -61,26 +61,18 @@ def screen_payloads(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     out = output_dir or work_dir(spark, "screen_payloads")
     screened = screened_messages(spark, data_dir)
-    write_screened(screened, f"{out}/valid", f"{out}/rejects", strict)
-    valid = spark.read.parquet(f"{out}/valid").select(
-        "partition_id", "msg_offset", F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason"), "id", "name", "sex"
-    )
-    # Rejects keep whatever fields decoded, so both outputs are read back
-    # without screening the topic a second time.
-    rejected = spark.read.parquet(f"{out}/rejects").select(
-        "partition_id", "msg_offset", F.lit(False).alias("valid"), "reason", "id", "name", "sex"
-    )
-    return valid.unionByName(rejected)
+    return write_screened(screened, f"{out}/screened", strict).select("partition_id", "msg_offset", "valid", "reason", "id", "name", "sex")
 
 
 SCREEN_PAYLOADS_SQL = f"""WITH {SCREENED_USER_MESSAGES}
 SELECT partition_id, msg_offset, valid, reason, id, name, sex FROM screened"""
 
 
-def write_screened(screened: DataFrame, valid_path: str, reject_path: str, strict: bool = False) -> None:
-    """Write valid records and rejects (raw value, reason and any fields that decoded) to separate outputs.
+def write_screened(screened: DataFrame, path: str, strict: bool = False) -> DataFrame:
+    """Write valid records and rejects to separate folders in one pass, and read both back.
 
-    In strict mode the first reject fails the batch before anything is written.
+    Rejects keep their key, raw value, reason and any fields that decoded.  In
+    strict mode the first reject fails the batch before anything is written.
     """
     if strict:
         first = screened.filter(~F.col("valid")).select("partition_id", "msg_offset", "reason").first()
@@ -88,12 +80,10 @@ def write_screened(screened: DataFrame, valid_path: str, reject_path: str, stric
             raise ValueError(
                 f"rejected payload at partition {first['partition_id']} offset {first['msg_offset']}: {first['reason']}"
             )
-    screened.filter(F.col("valid")).select(
-        "topic", "partition_id", "msg_offset", "ts", "id", "name", "sex"
-    ).write.mode("overwrite").parquet(valid_path)
-    screened.filter(~F.col("valid")).select(
-        "topic", "partition_id", "msg_offset", "ts", "msg_key", "value", "reason", "id", "name", "sex"
-    ).write.mode("overwrite").parquet(reject_path)
+    raw = [F.when(~F.col("valid"), F.col(c)).alias(c) for c in ("msg_key", "value")]
+    rows = screened.select("topic", "partition_id", "msg_offset", "ts", *raw, "reason", "id", "name", "sex", "valid")
+    rows.write.mode("overwrite").partitionBy("valid").parquet(path)
+    return screened.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def records_to_cells(spark: SparkSession, data_dir: str) -> DataFrame:

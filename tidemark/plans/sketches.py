@@ -18,6 +18,7 @@ from tidemark.plans.messages import AS_OF, current_profiles_with_age, screened_f
 from tidemark.sources.tables import read_table
 
 HLL_LG_K = 14  # 2^14 registers: about 0.8% standard error
+MERGE_GROUPS = 64
 TRACKED_ITEMS = 20_000  # frequent-items map size: error about 3.5 / 16384 of the total
 
 
@@ -34,10 +35,11 @@ def heavy_hitters(items: DataFrame, item: str, min_share: float, max_rows: int,
     the total, so a threshold between the required share and the share that
     must be left out separates the two.
     """
-    agg = items.agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.expr(f"approx_top_k(`{item}`, {max_rows}, {tracked})").alias("_top"),
+    # Every map task has a sketch of its own; they merge in groups first, so no task gets them all.
+    groups = items.select(item, (F.spark_partition_id() % MERGE_GROUPS).alias("_group")).groupBy("_group").agg(
+        F.count(F.lit(1)).alias("_n"), F.expr(f"approx_top_k_accumulate(`{item}`, {tracked})").alias("_s")
     )
+    agg = groups.agg(F.sum("_n").alias("_n"), F.expr(f"approx_top_k_estimate(approx_top_k_combine(_s, {tracked}), {max_rows})").alias("_top"))
     top = agg.select("_n", F.explode("_top").alias("_t"))
     return top.select(
         F.col("_t.item").alias(item), F.col("_t.count").cast("bigint").alias("count_estimate"), F.col("_n").alias("total")
