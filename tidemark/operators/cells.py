@@ -76,8 +76,8 @@ def cell_marks(log: DataFrame) -> DataFrame:
     )
 
 
-def live_cells(marks: DataFrame) -> DataFrame:
-    """Cells of `cell_marks` whose latest put no delete masks: row_key, family, qualifier, value, seq.
+def spread_deletes(marks: DataFrame) -> DataFrame:
+    """`cell_marks` with the newest delete of each cell's row (row_del) and family (fam_del).
 
     Two windows spread the family and row deletes over the key's cells;
     they run over one row per cell, so a hot key costs as many rows as it
@@ -85,10 +85,38 @@ def live_cells(marks: DataFrame) -> DataFrame:
     shuffle also serves the window over (row_key, family).
     """
     with_rows = marks.withColumn("row_del", F.max("_row").over(Window.partitionBy("row_key")))
-    with_fams = with_rows.withColumn("fam_del", F.max("_fam").over(Window.partitionBy("row_key", "family")))
+    return with_rows.withColumn("fam_del", F.max("_fam").over(Window.partitionBy("row_key", "family")))
+
+
+def _is_live():
     masked = F.greatest("col_del", "fam_del", "row_del")  # greatest skips nulls
-    live = F.col("seq").isNotNull() & (masked.isNull() | (F.col("seq") > masked))
-    return with_fams.filter(live).select(*CELL, "value", "seq")
+    return F.col("seq").isNotNull() & (masked.isNull() | (F.col("seq") > masked))
+
+
+def live_cells(marks: DataFrame) -> DataFrame:
+    """Cells of `cell_marks` whose latest put no delete masks: row_key, family, qualifier, value, seq."""
+    return spread_deletes(marks).filter(_is_live()).select(*CELL, "value", "seq")
+
+
+def compacted_log(log: DataFrame) -> DataFrame:
+    """The mutations that still matter: live puts, and deletes that no newer delete covers whole.
+
+    Table and index come out the same from the result as from the full log,
+    also after more mutations are added to both.
+    """
+    def row(kept, op: str, seq: str, value=None):
+        value = F.lit(None).cast("string") if value is None else F.col(value)
+        return F.when(kept, F.struct(F.lit(op).alias("op"), F.col(seq).alias("seq"), value.alias("value")))
+
+    def newest(own: str, *wider: str):
+        return F.col(own).isNotNull() & (F.col(own) >= F.greatest(F.col(own), *map(F.col, wider)))
+
+    kept = F.array_compact(F.array(
+        row(_is_live(), "put", "seq", "value"), row(newest("col_del", "fam_del", "row_del"), "delete", "col_del"),
+        row(newest("_fam", "row_del"), "delete", "_fam"), row(F.col("_row") == F.col("row_del"), "delete", "_row"),
+    ))
+    rows = spread_deletes(cell_marks(log)).select(*CELL, F.explode(kept).alias("_m"))
+    return rows.select("row_key", "_m.seq", "_m.op", "family", "qualifier", "_m.value")
 
 
 def latest_row_state(log: DataFrame) -> DataFrame:

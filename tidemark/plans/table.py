@@ -55,6 +55,37 @@ STATE_FROM_SNAPSHOT_AND_LOG_SQL = f"""WITH lrs_log AS (
 SELECT * FROM latest_row_state"""
 
 
+def compact_mutation_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The mutation log without rows that no longer matter, written as a new version of a table.
+
+    Readers of the table see the old version or the new one, never a mixture.
+    """
+    from tidemark.session import work_dir
+    from tidemark.sinks.files import replace_table
+
+    target = output_dir or work_dir(spark, "compact_mutation_log")
+    return spark.read.parquet(replace_table(C.compacted_log(_log(spark, data_dir)), target))
+
+
+def rebuild_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The document index built anew from the keyed table's live cells, written as bulk requests.
+
+    Unlike the index fed by changes, it holds rows from before the log, and a
+    deleted column takes only its own field along.
+    """
+    from tidemark.session import work_dir
+    from tidemark.sinks import index_bulk
+
+    path = f"{output_dir or work_dir(spark, 'rebuild_index')}/bulks"
+    fields = C.flatten_rows(state_from_snapshot_and_log(spark, data_dir))
+    entry = F.struct("field", "value")
+    documents = fields.groupBy(F.col("row_key").alias("doc_id")).agg(F.collect_list(entry).alias("fields"), F.lit(0).alias("seq"))
+    bulks = index_bulk.assign_bulks(documents, index_bulk.MAX_ACTIONS)
+    index_bulk.write_bulks(bulks, path, index_bulk.MAX_ACTIONS)
+    written = spark.read.schema(bulks.schema).json(path)
+    return written.select("doc_id", F.inline("fields"))
+
+
 def profile_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.profile_value_counts(latest_row_state(spark, data_dir))
 
