@@ -77,7 +77,7 @@ class Encoder:
     """Encodes batches, keeping the encodings of units seen before, up to ``max_units``."""
 
     vocabulary: Vocabulary
-    max_units: int = 300_000
+    max_units: int = 150_000
     slots: int = 1 << 20
     index: dict[str, int] = field(default_factory=dict)
 
@@ -244,7 +244,7 @@ def decode_ids(vocabulary: Vocabulary, ids: list[int]) -> str:
 
 
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text",
-                     block_chars: int = 4_000_000) -> DataFrame:
+                     block_chars: int = 1_000_000) -> DataFrame:
     """Every document's ids: id and ``token_ids``.
 
     Whole texts are encoded, in blocks of about ``block_chars`` characters.
