@@ -114,6 +114,14 @@ def test_repeated_passages_stay_once(spark):
     assert tuple(got[13])[2:] == ("x", 1, "y", 2, 3)
 
 
+def test_rows_that_share_an_id_lose_only_their_own_repeats(spark):
+    rng = random.Random(12)
+    passage, *own = ["\n".join(" ".join(made_up(rng, 20)) for _ in range(4)) for _ in range(5)]
+    rows = [(1, passage), (None, f"{passage}\n{own[0]}"), (None, own[1]), (7, f"{passage}\n{own[2]}"), (7, own[3])]
+    got = remove_repeated_passages(docs(spark, rows)).collect()
+    assert sorted(r.text for r in got) == sorted([passage, *own])
+
+
 def test_near_copies_of_one_template_in_many_blocks(spark):
     rng = random.Random(2)
     base = made_up(rng, 400)

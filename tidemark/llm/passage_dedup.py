@@ -61,34 +61,36 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = 50, id_col: str
     All columns are returned with the text changed.  Documents left without
     any text were copies and are dropped.  Null and blank texts stay as they
     are.  A null id gives way to any other; rows that repeat an id with the
-    same text are one document and stay alike.  An empty input gives no rows.
+    same text are one document and stay alike, those with different texts are
+    documents of their own.  An empty input gives no rows.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, places, words, chunks = [], [], [], []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            ids, marks, places, words, chunks = [], [], [], [], []
+            for doc_id, mark, text in zip(*[c.to_pylist() for c in batch.columns], strict=True):
                 for place, (start, end, n) in enumerate(chunk_lines(text)):
                     ids.append(doc_id)
+                    marks.append(mark)
                     places.append(place)
                     words.append(n)
                     chunks.append(text[start:end].removesuffix("\n"))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(places, pa.int32()), pa.array(words, pa.int32()), pa.array(chunks, pa.string())],
-                names=["id", "place", "words", "chunk"])
+                [pa.array(ids, pa.int64()), pa.array(marks, pa.int64()), pa.array(places, pa.int32()), pa.array(words, pa.int32()), pa.array(chunks, pa.string())],
+                names=["id", "mark", "place", "words", "chunk"])
 
+    # Rows without an id, or with the same one, are told apart by a hash of their text.
     last = F.lit((1 << 63) - 1)
     key = F.coalesce(F.col(id_col).cast("long"), last)
-    texts = docs.select(key.alias("id"), F.col(text_col).alias("text")).where(F.col("text").rlike(r"\S"))
-    chunks = texts.mapInArrow(cut, "id long, place int, words int, chunk string").where("words > 0")
+    texts = docs.select(key.alias("id"), F.xxhash64(text_col).alias("mark"), F.col(text_col).alias("text")).where(F.col("text").rlike(r"\S"))
+    chunks = texts.mapInArrow(cut, "id long, mark long, place int, words int, chunk string").where("words > 0")
     marks = [F.xxhash64("chunk").alias("hash"), F.crc32(F.col("chunk").cast("binary")).alias("check"), F.length("chunk").alias("size")]
     groups = (
-        chunks.select("id", "place", "chunk", *marks).groupBy("hash", "check", "size", "chunk")
-        .agg(F.min(F.struct("id", "place")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("chunk", "n")
+        chunks.select("id", "mark", "place", "chunk", *marks).groupBy("hash", "check", "size", "chunk")
+        .agg(F.min(F.struct("id", "mark", "place")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("chunk", "n")
     )
     repeated = (
-        chunks.select("id", "place", *marks).join(groups, ["hash", "check", "size"])
-        .where(F.struct("id", "place") != F.col("first")).groupBy("id").agg(F.collect_set("place").alias("_repeated"))
-        .withColumnRenamed("id", "_id")
+        chunks.select("id", "mark", "place", *marks).join(groups, ["hash", "check", "size"])
+        .where(F.struct("id", "mark", "place") != F.col("first")).groupBy(F.col("id").alias("_id"), F.col("mark").alias("_mark")).agg(F.collect_set("place").alias("_repeated"))
     )
 
     @F.pandas_udf("string")
@@ -98,7 +100,7 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = 50, id_col: str
         return pd.Series([t if t is None or p is None else without_passages(t, {*p}, least_words) for t, p in zip(text, places, strict=True)], dtype=object)
 
     # The row travels as one column, so no name of its own can clash.
-    whole = docs.select(key.alias("_id"), F.struct("*").alias("doc")).join(repeated, "_id", "left")
+    whole = docs.select(key.alias("_id"), F.xxhash64(text_col).alias("_mark"), F.struct("*").alias("doc")).join(repeated, ["_id", "_mark"], "left")
     text = F.col("doc").getField(text_col)
     changed = whole.select("doc", F.col("_repeated").isNull().alias("untouched"), rest(text, "_repeated").alias("rest"))
     return changed.where(F.col("untouched") | F.col("rest").rlike(r"\S")).select(F.col("doc").withField(f"`{text_col}`", F.col("rest")).alias("doc")).select("doc.*")
