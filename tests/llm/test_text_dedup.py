@@ -114,6 +114,24 @@ def test_repeated_passages_stay_once(spark):
     assert tuple(got[13])[2:] == ("x", 1, "y", 2, 3)
 
 
+def test_passages_of_short_lines_and_paragraphs_are_found_whole(spark):
+    """Lines of 10 words between any neighbours, and two paragraphs of 40 words with a blank line between them."""
+    rng, rows, want = random.Random(10), [], {}
+    for k in range(0, 80, 2):
+        lines = [" ".join(made_up(rng, 10)) for _ in range(6)] if k % 4 else [" ".join(made_up(rng, 40)), "", " ".join(made_up(rng, 40))]
+        for i in (k, k + 1):
+            before, after = [" ".join(made_up(rng, rng.choice([3, 10, 30]))) for _ in range(2)]
+            rows.append((i, "\n".join([before, *lines, after])))
+            want[i] = f"{before}\n{after}" if i > k else rows[-1][1]
+    assert {r.doc_id: r.text for r in remove_repeated_passages(docs(spark, rows)).collect()} == want
+
+
+def test_the_first_copy_of_a_refrain_stays_whole(spark):
+    refrain = "ten words make up this line that comes again often"
+    got = remove_repeated_passages(docs(spark, [(1, "\n".join([refrain] * 12)), (2, "\n".join([refrain] * 4))])).collect()
+    assert {r.doc_id: r.text for r in got} == {1: "\n".join([refrain] * 5), 2: "\n".join([refrain] * 4)}
+
+
 def test_rows_that_share_an_id_lose_only_their_own_repeats(spark):
     rng = random.Random(12)
     passage, *own = ["\n".join(" ".join(made_up(rng, 20)) for _ in range(4)) for _ in range(5)]

@@ -1,62 +1,59 @@
-"""Removal of passages that repeat across documents, by content-defined chunks of lines."""
+"""Removal of passages that repeat across documents, by overlapping runs of lines."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def chunk_lines(text: str, long_line: int = 12, divisor: int = 3) -> list[tuple[int, int, int]]:
-    """Cuts a text into chunks of whole lines: (start, end, words) of each.
+def line_runs(text: str, least_words: int) -> list[tuple[int, int, bytes]]:
+    """The shortest runs of lines with ``least_words`` words or more: (first line, line after the last, digest) of each.
 
-    A rolling hash over each line and the one before it decides whether a
-    chunk ends there, so an insertion moves only the boundaries next to it.  A
-    line of ``long_line`` words or more says enough by itself and is its own
-    chunk, which lets a passage be found whatever lines surround it.
+    One begins at every line and one ends there, as far as the text has words
+    enough.  What a run holds depends on its own lines alone, so the runs of a
+    passage are the same wherever it stands, and together they cover it from
+    its first line to its last.  Blank lines don't count and don't matter.
     """
-    chunks, start, words, at, before = [], 0, 0, 0, 0
-    for line in text.split("\n"):
-        n, end = len(line.split()), min(at + len(line) + 1, len(text))
-        if n >= long_line and at > start:
-            chunks.append((start, at, words))
-            start, words = at, 0
+    lines = [(no, len(line.split()), blake2b(line.encode(), digest_size=16).digest())
+             for no, line in enumerate(text.split("\n")) if line and not line.isspace()]
+    runs, first, words = [], 0, 0
+
+    def add(a: int, b: int) -> None:
+        digest = blake2b(b"".join(line[2] for line in lines[a : b + 1]), digest_size=16).digest()
+        runs.append((lines[a][0], lines[b][0] + 1, digest))
+
+    for last, (_, n, _) in enumerate(lines):
         words += n
-        own = xxhash.xxh64_intdigest(line)
-        if n >= long_line or (before * 31 + own) % divisor == 0:
-            chunks.append((start, end, words))
-            start, words = end, 0
-        at, before = end, own
-    if at > start:
-        chunks.append((start, at, words))
-    return [c for c in chunks if c[1] > c[0]]
-
-
-def without_passages(text: str, repeated: set[int], least_words: int) -> str:
-    """The text without runs of repeated chunks that have ``least_words`` words or more."""
-    kept, run, words = [], [], 0
-    for no, (start, end, n) in enumerate([*chunk_lines(text), (len(text), len(text), 0)]):
-        if no in repeated:
-            run.append(text[start:end])
-            words += n
-            continue
-        if words < least_words:
-            kept += run
-        kept.append(text[start:end])
-        run, words = [], 0
-    return "".join(kept)
+        if words < least_words and first:
+            add(first - 1, last)
+        while words >= least_words and first <= last:
+            add(first, last)
+            words -= lines[first][1]
+            first += 1
+    return runs
+
+
+def without_lines(text: str, cuts: list[tuple[int, int]]) -> str:
+    """The text without some ranges of lines, which may overlap."""
+    lines, kept, at = text.split("\n"), [], 0
+    for first, end in sorted(cuts):
+        kept += lines[at:first]
+        at = max(at, end)
+    return "\n".join(kept + lines[at:])
 
 
 def remove_repeated_passages(docs: DataFrame, least_words: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without passages that another document, or an earlier place, already holds.
 
-    Chunks of lines are grouped by hash and compared by their bytes.  Of equal
-    chunks the first stays: the one in the document of the smallest id, and
-    there the first.  Elsewhere, runs of repeated chunks of ``least_words``
-    words or more are cut out; shorter ones, such as headings, stay.
+    A passage is any run of whole lines with ``least_words`` words or more;
+    blank lines within it don't count.  Runs are compared by a 128-bit
+    cryptographic digest of their bytes.  Of equal ones the first stays: the
+    one in the document of the smallest id, and there the first.  The others
+    are cut out; shorter repeats, such as headings, stay.
 
     All columns are returned with the text changed.  Documents left without
     any text were copies and are dropped.  Null and blank texts stay as they
@@ -66,38 +63,32 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = 50, id_col: str
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, marks, places, words, chunks = [], [], [], [], []
-            for doc_id, mark, text in zip(*[c.to_pylist() for c in batch.columns], strict=True):
-                for place, (start, end, n) in enumerate(chunk_lines(text)):
-                    ids.append(doc_id)
-                    marks.append(mark)
-                    places.append(place)
-                    words.append(n)
-                    chunks.append(text[start:end].removesuffix("\n"))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(marks, pa.int64()), pa.array(places, pa.int32()), pa.array(words, pa.int32()), pa.array(chunks, pa.string())],
-                names=["id", "mark", "place", "words", "chunk"])
+            rows = [(doc_id, mark, *run) for doc_id, mark, text in zip(*[c.to_pylist() for c in batch.columns], strict=True)
+                    for run in line_runs(text, least_words)]
+            columns = zip(*rows, strict=True) if rows else [()] * 5
+            kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["id", "mark", "begin", "end", "run"])
 
     # Rows without an id, or with the same one, are told apart by a hash of their text.
     last = F.lit((1 << 63) - 1)
     key = F.coalesce(F.col(id_col).cast("long"), last)
     texts = docs.select(key.alias("id"), F.xxhash64(text_col).alias("mark"), F.col(text_col).alias("text")).where(F.col("text").rlike(r"\S"))
-    chunks = texts.mapInArrow(cut, "id long, mark long, place int, words int, chunk string").where("words > 0")
-    marks = [F.xxhash64("chunk").alias("hash"), F.crc32(F.col("chunk").cast("binary")).alias("check"), F.length("chunk").alias("size")]
-    groups = (
-        chunks.select("id", "mark", "place", "chunk", *marks).groupBy("hash", "check", "size", "chunk")
-        .agg(F.min(F.struct("id", "mark", "place")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("chunk", "n")
-    )
+    runs = texts.mapInArrow(cut, "id long, mark long, begin int, end int, run binary")
+    place = F.struct("id", "mark", "begin", "end")
+    groups = runs.groupBy("run").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    # A run may overlap its first copy, which stays whole.
+    begin = F.when((F.col("id") == F.col("first.id")) & (F.col("mark") == F.col("first.mark")), F.greatest("begin", "first.end")).otherwise(F.col("begin"))
     repeated = (
-        chunks.select("id", "mark", "place", *marks).join(groups, ["hash", "check", "size"])
-        .where(F.struct("id", "mark", "place") != F.col("first")).groupBy(F.col("id").alias("_id"), F.col("mark").alias("_mark")).agg(F.collect_set("place").alias("_repeated"))
+        runs.join(groups, "run").where(place != F.col("first")).groupBy(F.col("id").alias("_id"), F.col("mark").alias("_mark"))
+        .agg(F.collect_set(F.struct(begin.alias("begin"), "end")).alias("_repeated"))
     )
 
     @F.pandas_udf("string")
-    def rest(text, places):
+    def rest(text, cuts):
         import pandas as pd
 
-        return pd.Series([t if t is None or p is None else without_passages(t, {*p}, least_words) for t, p in zip(text, places, strict=True)], dtype=object)
+        return pd.Series([t if t is None or c is None else without_lines(t, [(x["begin"], x["end"]) for x in c])
+                          for t, c in zip(text, cuts, strict=True)], dtype=object)
 
     # The row travels as one column, so no name of its own can clash.
     whole = docs.select(key.alias("_id"), F.xxhash64(text_col).alias("_mark"), F.struct("*").alias("doc")).join(repeated, ["_id", "_mark"], "left")
