@@ -60,6 +60,17 @@ def test_words_that_only_stand_by_an_entity_are_hidden(spark):
     assert all(hidden[i].startswith("the of   [email] and ") for i in range(62, 66)) and hidden[60] is None and hidden[0] == texts[0]
 
 
+def test_rare_words_give_away_an_address_that_stands_once(spark):
+    """One made-up address, a nickname far from it and otherwise common words."""
+    common = "the of and to in is it that was for".split()
+    rng = random.Random(7)
+    texts = [" ".join(rng.choice(common) for _ in range(30)) for _ in range(100)]
+    texts.append(f"zorro {texts[0]} <zed@example.org> {texts[1]} Zorro")
+    got = {r.doc_id: [(texts[100][s.start : s.end], s.kind) for s in r.found] for r in find_personal_data(docs(spark, texts)).collect()}
+    assert got.pop(100) == [("zorro", "generalise"), ("zed@example.org", "email"), ("Zorro", "generalise")]
+    assert not any(got.values())
+
+
 def test_url_rules_and_reputation(spark):
     rules = [("allow", "com/"), ("block", "example.com/en/"), ("block", "bad.net/x/")]
     urls = ["http://A.example.COM/en/1?q", "https://example.com/de/", "http://notexample.com/en/", "http://example.com", None, "no scheme", "http://s.bad.net/y/#a"]

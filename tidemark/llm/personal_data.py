@@ -1,10 +1,10 @@
-"""Personal data in text, and the words around it that give it away.
+"""Personal data in text, and the words of the same text that give it away.
 
-Hiding an address is not enough when the words next to it occur nowhere else.
+Hiding an address is not enough when other words of its text occur nowhere else.
 How much a word reveals is measured in bits: the pointwise mutual information
 of word and entity over the whole corpus, relative to the information of the
-entity itself.  A word that is only ever seen beside an entity reveals all of
-it, a common word next to nothing.
+entity itself.  A word that is only ever seen together with an entity reveals
+nearly all of it, a common word next to nothing.
 """
 
 from __future__ import annotations
@@ -70,39 +70,29 @@ def find_entities(text: str) -> list[Span]:
     return sorted(spans)
 
 
-def neighbours(text: str, spans: list[Span], reach: int) -> list[tuple[str, str, int, int]]:
-    """Words up to ``reach`` words before and after each entity: (entity, word, start, end).
-
-    Words that touch any entity are left out.
-    """
-    if not spans:
-        return []
-    out, longest = [], 40 * reach
-    taken = [(s, e) for s, _, e in spans]
-    for start, _, end in spans:
-        a, b = max(0, start - longest), min(len(text), end + longest)
-        before = [(m.start(), m.end()) for m in WORD.finditer(text, a, start)][-reach:]
-        after = [(m.start(), m.end()) for m in WORD.finditer(text, end, b)][:reach]
-        for s, e in before + after:
-            cut = (s == a > 0 and text[s - 1] not in " \t\n\v\f\r") or (e == b < len(text) and text[e] not in " \t\n\v\f\r")
-            if not cut and s != end and e != start and not any(s < y and x < e for x, y in taken):
-                out.append((text[start:end], text[s:e], s, e))
-    return out
+def other_words(text: str, spans: list[Span]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, start and end of every word of a text that touches none of its entities, which are in order."""
+    places = np.array([m.span() for m in WORD.finditer(text)], np.int64).reshape(-1, 2)
+    start, end = places.T
+    # The last entity that begins up to a word's end decides, if ends are taken as the furthest so far.
+    before = np.searchsorted([s for s, _, _ in spans], end, side="right")
+    free = np.concatenate([[-1], np.maximum.accumulate([e for _, _, e in spans])])[before] < start
+    return word_hashes([text])[0].view(np.int64)[free], start[free], end[free]
 
 
 def _hashes(words: list[str]) -> np.ndarray:
     return word_hashes(words)[0].view(np.int64) if words else np.zeros(0, np.int64)
 
 
-def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", reach: int = 5, least_documents: int = 3,
+def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        generalise_from: float = 0.8, remove_from: float = 0.95) -> DataFrame:
     """Every document's personal data and revealing words: id and ``found``, an array of (start, kind_no, end, kind).
 
-    Entities are found by their shape.  For every word within ``reach`` words
-    of one, the share of the entity's information that the word discloses is
+    Entities are found by their shape.  For every other word of their
+    documents, the share of an entity's information that the word discloses is
     estimated from how many documents hold the word, the entity, and both
-    together, over the whole corpus.  Pairs seen in fewer than
-    ``least_documents`` documents say nothing reliable and are left alone.
+    together, over the whole corpus.  Half a document is added to those that
+    hold the word, so that a pair seen once says less than one seen often.
     From ``generalise_from`` on a word is to be generalised, from
     ``remove_from`` on removed; documents without an entity are never touched.
 
@@ -113,35 +103,36 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     spark = docs.sparkSession
     texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    near = pa.struct([("entity", pa.int64()), ("word", pa.int64()), ("start", pa.int32()), ("end", pa.int32())])
+    place = pa.struct([("word", pa.int64()), ("start", pa.int32()), ("end", pa.int32())])
     span = pa.struct([("start", pa.int32()), ("kind_no", pa.int32()), ("end", pa.int32())])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, around = [], []
+            found, entities, words = [], [], []
             for text in batch.column(2).to_pylist():
                 spans = find_entities(text)
                 found.append([{"start": s, "kind_no": k, "end": e} for s, k, e in spans])
-                words = neighbours(text, spans, reach)
                 # Blanks inside an entity would make several words of it.
-                entities = _hashes([re.sub(r"\s", "", w[0]) for w in words]).tolist()
-                around.append([{"entity": x, "word": y, "start": w[2], "end": w[3]}
-                               for x, y, w in zip(entities, _hashes([w[1] for w in words]).tolist(), words, strict=True)])
+                entities.append(np.unique(_hashes([re.sub(r"\s", "", text[s:e]) for s, _, e in spans])))
+                words.append([{"word": w, "start": s, "end": e} for w, s, e in zip(*[x.tolist() for x in other_words(text, spans)], strict=True)] if spans else [])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(found, pa.list_(span)), pa.array(around, pa.list_(near))],
-                names=["row", "id", "spans", "near"])
+                [batch.column(0), batch.column(1), pa.array(found, pa.list_(span)), pa.array(entities, pa.list_(pa.int64())), pa.array(words, pa.list_(place))],
+                names=["row", "id", "spans", "entities", "words"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     scanned = stored(texts.mapInArrow(scan, f"row long, id {kind}, spans array<struct<start:int,kind_no:int,end:int>>, "
-                                            "near array<struct<entity:bigint,word:bigint,start:int,end:int>>"), "personal-data")
-    places = scanned.select("row", F.inline("near"))
-    seen = places.select("row", "entity", "word").distinct()
-    together = seen.groupBy("entity", "word").agg(F.count("*").alias("both")).where(F.col("both") >= least_documents)
-    entities = places.select("row", "entity").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
-
-    # A bitmap of fixed size keeps words away from the shuffle that no entity stands next to.
+                                            "entities array<bigint>, words array<struct<word:bigint,start:int,end:int>>"), "personal-data")
+    # Entities of the same documents disclose alike and count as one, or long lists of addresses would pair each with every word.
+    holders = scanned.select("row", F.explode("entities").alias("entity"))
+    alike = holders.groupBy("entity").agg(F.bit_xor(F.xxhash64("row")).alias("group"), F.count("*").alias("with_entity"))
+    groups = holders.join(alike, "entity").groupBy("row").agg(F.collect_set(F.struct("group", "with_entity")).alias("groups"))
+    held = scanned.select("row", F.array_distinct(F.col("words.word")).alias("words")).join(groups, "row")
+    seen = held.select("row", "words", F.inline("groups")).select("row", "group", "with_entity", F.explode("words").alias("word"))
+    together = seen.groupBy("group", "with_entity", "word").agg(F.count("*").alias("both"))
+
+    # A bitmap of fixed size keeps words away from the shuffle that never share a document with an entity.
     wanted = np.zeros(1 << FILTER_BITS, bool)
-    for r in together.select((F.col("word").bitwiseAND((1 << FILTER_BITS) - 1)).alias("slot")).distinct().toLocalIterator():
+    for r in scanned.select(F.explode("words.word").alias("word")).select((F.col("word").bitwiseAND((1 << FILTER_BITS) - 1)).alias("slot")).distinct().toLocalIterator():
         wanted[r.slot] = True
     wanted = spark.sparkContext.broadcast(np.packbits(wanted))
 
@@ -163,13 +154,14 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     with_word = texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("with_word"))
     documents = float(max(1, scanned.count()))
-    disclosed = F.log(documents * F.col("both") / (F.col("with_entity") * F.col("with_word"))) / F.log(F.lit(documents) / F.col("with_entity"))
+    disclosed = F.log(documents * F.col("both") / (F.col("with_entity") * (F.col("with_word") + 0.5))) / F.log(F.lit(documents) / F.col("with_entity"))
     revealing = (
-        together.join(entities, "entity").join(with_word, "word").where(F.col("with_entity") < documents)
-        .select("entity", "word", disclosed.alias("share")).where(F.col("share") >= generalise_from)
+        together.join(with_word, "word").where(F.col("with_entity") < documents)
+        .select("group", "with_entity", "word", disclosed.alias("share")).where(F.col("share") >= generalise_from)
     )
+    shares = seen.join(revealing, ["group", "with_entity", "word"]).groupBy("row", "word").agg(F.max("share").alias("share"))
     extra = (
-        places.join(revealing, ["entity", "word"]).groupBy("row", "start", "end").agg(F.max("share").alias("share"))
+        scanned.select("row", F.inline("words")).join(shares, ["row", "word"])
         .groupBy("row").agg(F.collect_list(F.struct(
             "start", F.when(F.col("share") >= remove_from, 5).otherwise(4).alias("kind_no"), "end")).alias("extra"))
     )
