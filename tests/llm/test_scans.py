@@ -37,6 +37,13 @@ def test_random_strings_are_found_and_harmless_ones_are_not(spark):
     assert not any(got[i] for i in range(1, 5))
 
 
+def test_keys_without_digits_and_next_to_known_secrets_are_found(spark):
+    letters, symbols, key = "qZrXvLkTbWmYcNsPdHgJfAuEoIxKwRtV", "qZ+rXv/LkTb_WmYc-NsPdHgJfAuEoIxK", "q7Zr1Xv9Lk2Tb8Wm4Yc6Ns3Pd5"
+    texts = [letters, symbols, f"{'0f3a' * 8}/{key}", f"{key}/{'0f3a' * 8}/{key}", "Kraftfahrzeughaftpflichtversicherung"]
+    got = {r.doc_id: [s.value.strip("/") for s in r.secrets if s.kind == "entropy"] for r in find_secrets(docs(spark, texts)).collect()}
+    assert got == {0: [letters], 1: [symbols], 2: [key], 3: [key, key], 4: []}
+
+
 def test_entities_in_odd_places():
     assert find_entities("a@b@c.de x") == [(2, 0, 8)]
     assert find_entities("1.2.3.4.5.6.7.8 and 256.1.1.1") == [(0, 1, 7), (8, 1, 15)]

@@ -20,11 +20,12 @@ ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"(?<![0-9a-f])[0-9a-f]{24,}"
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 
-#: More bits than any window has: numbers and plain words are never secrets by themselves.
+#: More bits than any window has: numbers are never secrets by themselves.
 NEVER = 99.0
 
 #: Character classes of candidate strings, narrowest first, and the bits per character that a random window exceeds.
-CLASSES = ((r"^[0-9]+$", NEVER), (r"^[0-9a-fA-F]+$", 3.0), (r"^[A-Za-z]+$", NEVER), (r"^[A-Za-z0-9]+$", 3.5), (r"[0-9]", 3.6))
+#: Long words reach 3.83 bits, so strings without digits have to exceed that.
+CLASSES = ((r"^[0-9]+$", NEVER), (r"^[0-9a-fA-F]+$", 3.0), (r"^[A-Za-z]+$", 3.85), (r"^[A-Za-z0-9]+$", 3.5), (r"[0-9]", 3.6), (r"", 3.9))
 
 #: Harmless strings that look random: UUIDs, dates with times, and sample keys of manuals.
 ALLOWED = (
@@ -98,6 +99,23 @@ def _within(candidates: str, pattern: str) -> Column:
         (c["start"] + s["start"]).alias("start"), (c["start"] + s["end"]).alias("end"), s["value"].alias("value")))))
 
 
+def _uncovered(candidate: Column, known: Column) -> Column:
+    """The parts of a located string between the known spans that reach into it."""
+    over = F.array_sort(F.filter(known, lambda k: (k["start"] < candidate["end"]) & (candidate["start"] < k["end"])))
+    none = F.array().cast("array<struct<start:int,end:int>>")
+
+    def with_gap(acc, end):
+        gap = F.struct(acc["at"].alias("start"), end.alias("end"))
+        return F.when(acc["at"] < end, F.array_append(acc["gaps"], gap)).otherwise(acc["gaps"])
+
+    gaps = F.aggregate(
+        over, F.struct(candidate["start"].alias("at"), none.alias("gaps")),
+        lambda acc, k: F.struct(F.greatest(acc["at"], k["end"]).alias("at"), with_gap(acc, k["start"]).alias("gaps")),
+        lambda acc: with_gap(acc, candidate["end"]))
+    return F.transform(gaps, lambda g: F.struct(g["start"].alias("start"), g["end"].alias("end"), F.substring(
+        candidate["value"], g["start"] - candidate["start"] + 1, g["end"] - g["start"]).alias("value")))
+
+
 def _named(spans: Column, no: int) -> Column:
     """Spans with the number and name of their kind, in the order in which they are sorted."""
     return F.transform(spans, lambda s: F.struct(
@@ -126,8 +144,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     ``entropy`` adds the random-looking part of other long strings: a window
     slides over each candidate, and the part counts where the window's Shannon
     entropy reaches the bound for the string's character class.  Strings that
-    fit a pattern of ``allowed`` and those within a span of another kind are
-    not added.
+    fit a pattern of ``allowed`` are not added, and what a span of another kind
+    covers is left out of its string.
 
     Positions count code points, ends are exclusive, and spans are ordered by
     start and kind.  A null text counts as empty.  Repeated rows are kept;
@@ -142,8 +160,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     known = computed_once(found, ["_id", "candidates"], {
         "known": F.concat(_named(F.col("assign"), 0), _named(_within("candidates", ACCESS), 1), _named(_within("candidates", HEX), 2)),
     })
-    fresh = F.filter("candidates", lambda c: (_least_bits(c["value"]) < NEVER) & ~_harmless(c["value"], allowed) & ~F.exists(
-        "known", lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"])))
+    parts = F.flatten(F.transform("candidates", lambda c: _uncovered(c, F.col("known"))))
+    fresh = F.filter(parts, lambda c: (F.length(c["value"]) >= window) & (_least_bits(c["value"]) < NEVER) & ~_harmless(c["value"], allowed))
     judged = computed_once(known, ["_id", "known"], {
         "judged": F.transform(fresh, lambda c: F.struct(
             c.alias("c"), _random_part(c["value"], _least_bits(c["value"]), window).alias("part"))),
