@@ -107,3 +107,13 @@ def test_expected_domain_totals_match_the_targets(spark):
     assert mix.columns == docs.columns and mix.distinct().count() == len(rows)
     assert 250 <= mix.where("domain = 'blue'").count() <= 350
     assert mixing_rates(docs.limit(0), labelled, {"red": 1, "blue": 1}).count() == 0
+
+
+def test_rare_domains_reach_their_targets(spark):
+    rows = [(i, " ".join([f"{d}{j}" for j in range(10)] * 3), d) for i, d in enumerate(["en"] * 970 + ["de", "es", "fr"] * 10)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    targets = {"en": 0.5, "de": 0.2, "es": 0.15, "fr": 0.15}
+    rates = mixing_rates(docs, docs.select("doc_id", "domain"), targets).collect()
+    tokens = sum(r.n_tokens for r in rates)
+    for domain, share in targets.items():
+        assert abs(sum(r.rate * r.n_tokens * r.membership[domain] for r in rates) / tokens / share - 1) < 0.03, domain
