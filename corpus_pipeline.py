@@ -30,12 +30,12 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of near copies.
+    """Keeps one document of each group of near copies, linked by 80 % of their shingles or more.
 
     Rows repeated whole are one document.  Rows without an id can't be named
     in a group and stay.
     """
-    kept = near_duplicates(docs).where("kept AND doc_id IS NOT NULL").select("doc_id").distinct()
+    kept = near_duplicates(docs, similarity=0.8).where("kept AND doc_id IS NOT NULL").select("doc_id").distinct()
     named = docs.join(kept, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"])
     return named.union(docs.where("doc_id IS NULL"))
 
