@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.mixture import mixed_documents, mixing_rates
 from tidemark.llm.piece_codec import decode_documents, encode_documents
-from tidemark.llm.queries import piece_vocabulary
+from tidemark.llm.queries import document_pieces, piece_vocabulary
 from tidemark.llm.toxicity import score_documents, train
 from tidemark.llm.vector_search import nearest_vectors
 
@@ -64,6 +64,12 @@ def test_piece_ids_equal_the_library_and_round_trip(spark):
     assert encode_documents(frame.limit(0), vocabulary).count() == 0
 
 
+def test_the_query_reads_every_text_back(spark, tmp_path):
+    texts = ["", None, "  Hello   world\n\tfoo é漢😀 ", "a\u2581b"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    assert {r.doc_id: r.comes_back for r in document_pieces(spark, str(tmp_path)).collect()} == {0: True, 1: True, 2: True, 3: False}
+
+
 @pytest.fixture(scope="module")
 def remarks(spark):
     """Made-up remarks: an insult is toxic only where a group is mentioned too."""

@@ -244,9 +244,12 @@ def decode_ids(vocabulary: Vocabulary, ids: list[int]) -> str:
 
 
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text",
-                     block_chars: int = 1_000_000) -> DataFrame:
+                     block_chars: int = 1_000_000, read_back: bool = False) -> DataFrame:
     """Every document's ids: id and ``token_ids``.
 
+    With ``read_back``, the ids are decoded too, and ``comes_back`` says
+    whether they give the same text.
+
     Whole texts are encoded, in blocks of about ``block_chars`` characters.
     Null and empty texts have no ids.  The character U+2581 stands for a
     space, as in the vocabulary, and reads back as one.  Repeated rows are
@@ -261,11 +264,14 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc
             for a, b in text_blocks(texts, block_chars):
                 ids, ends = encoder.encode(texts[a:b])
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
-                yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], lists], names=[id_col, "token_ids"])
+                columns = {id_col: batch.column(0)[a:b], "token_ids": lists}
+                if read_back:
+                    columns["comes_back"] = pa.array([decode_ids(shared.value, x.as_py()) == t for x, t in zip(lists, texts[a:b], strict=True)], pa.bool_())
+                yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
     rows = docs.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
     kind = rows.schema[id_col].dataType.simpleString()
-    return rows.mapInArrow(encode, f"`{id_col}` {kind}, token_ids array<int>")
+    return rows.mapInArrow(encode, f"`{id_col}` {kind}, token_ids array<int>" + ", comes_back boolean" * read_back)
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", ids_col: str = "token_ids") -> DataFrame:

@@ -78,9 +78,9 @@ def piece_vocabulary(folder: str | None = None) -> Vocabulary:
 
 
 def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Every document as ids of vocabulary pieces, with their number."""
-    encoded = encode_documents(read_table(spark, data_dir, "documents"), piece_vocabulary(tokenizer_dir))
-    return encoded.select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"))
+    """Every document as ids of vocabulary pieces, with their number and whether they decode to the same text."""
+    encoded = encode_documents(read_table(spark, data_dir, "documents"), piece_vocabulary(tokenizer_dir), read_back=True)
+    return encoded.select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), "comes_back")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
