@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.mixture import mixed_documents, mixing_rates
 from tidemark.llm.piece_codec import decode_documents, encode_documents
 from tidemark.llm.queries import document_pieces, piece_vocabulary
-from tidemark.llm.toxicity import score_documents, train
+from tidemark.llm.toxicity import hashed_terms, score_documents, train
 from tidemark.llm.vector_search import nearest_vectors
 
 
@@ -70,6 +70,12 @@ def test_the_query_reads_every_text_back(spark, tmp_path):
     assert {r.doc_id: r.comes_back for r in document_pieces(spark, str(tmp_path)).collect()} == {0: True, 1: True, 2: True, 3: False}
 
 
+def test_text_without_spaces_is_read_to_its_end():
+    owner, terms = hashed_terms(["長い文章です" * 20 + "終わりの言葉", "終わりの言葉", "short words"])
+    assert set(terms[owner == 1]) <= set(terms[owner == 0])
+    assert not set(terms[owner == 2]) & set(terms[owner == 0])
+
+
 @pytest.fixture(scope="module")
 def remarks(spark):
     """Made-up remarks: an insult is toxic only where a group is mentioned too."""

@@ -29,12 +29,22 @@ _WORD_BYTE = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
 
 def hashed_terms(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Text number and hash of every term of every text, repeats included."""
+    """Text number and hash of every term of every text, repeats included.
+
+    Of a run longer than ``LONGEST_WORD`` bytes, as in text without spaces,
+    every character begins a word of up to that length.
+    """
     data = [t.lower().encode() for t in texts]
     text = np.frombuffer(b" " + b" ".join(data) + b" ", np.uint8)
     inside = np.concatenate([[False], _WORD_BYTE[text]])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     start, length = edges[::2], edges[1::2] - edges[::2]
+    long = length > LONGEST_WORD
+    if long.any():
+        ends = np.repeat((start + length)[long], length[long])
+        at = ends - np.repeat(np.cumsum(length[long]), length[long]) + np.arange(len(ends))
+        first = (text[at] & 0xC0) != 0x80
+        start, length = np.concatenate([start[~long], at[first]]), np.concatenate([length[~long], (ends - at)[first]])
     owner = np.searchsorted(np.cumsum([len(d) + 1 for d in data]), start, side="right")
     length = np.minimum(length, LONGEST_WORD)
     owners, terms = [], []
