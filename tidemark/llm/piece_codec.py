@@ -266,7 +266,8 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
                 columns = {id_col: batch.column(0)[a:b], "token_ids": lists}
                 if read_back:
-                    columns["comes_back"] = pa.array([decode_ids(shared.value, x.as_py()) == t for x, t in zip(lists, texts[a:b], strict=True)], pa.bool_())
+                    parts = np.split(np.asarray(ids), np.asarray(ends)[1:-1])
+                    columns["comes_back"] = pa.array([decode_ids(shared.value, x.tolist()) == t for x, t in zip(parts, texts[a:b], strict=True)], pa.bool_())
                 yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
     rows = docs.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
