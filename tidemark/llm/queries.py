@@ -20,6 +20,7 @@ from tidemark.llm.spans import count_of_kind, span_list
 from tidemark.llm.toxicity import FactorizationMachine, score_documents, train
 from tidemark.llm.url_reputation import judge_urls
 from tidemark.llm.vector_search import nearest_vectors
+from tidemark.llm.whitening import fixed_point, whiten
 from tidemark.sources.tables import read_table
 
 #: Explicit url rules: verdict and host with the start of the path.
@@ -88,6 +89,11 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_vectors(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings along the 32 leading components of their covariance, in steps of 1/64."""
+    return whiten(read_table(spark, data_dir, "embeddings").withColumn("embedding", fixed_point("embedding", 64, 1_000_000)))
+
+
 def near_document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their five-word shingles, and the one of each that stays."""
     return near_duplicates(read_table(spark, data_dir, "documents"))
