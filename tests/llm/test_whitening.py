@@ -31,7 +31,7 @@ def test_whitened_vectors_match_dense_covariance(spark):
     raw = rng.normal(size=(400, 6)) * [5, 4, 3, 2, 1, 0.5] + 2
     raw[100:200] = raw[100]  # a very common vector
     rows = [(i, v.tolist(), 1, 2) for i, v in enumerate(raw)]
-    odd = [(900, None, 1, 2), (901, [None] * 6, 1, 2), (902, [float("nan")] * 6, 1, 2), (903, [1.0, float("inf"), 0, 0, 0, 0], 1, 2), (904, [1.0], 1, 2), (905, [], 1, 2)]
+    odd = [(900, None, 1, 2), (901, [None] * 6, 1, 2), (902, [float("nan")] * 6, 1, 2), (903, [1.0, float("inf"), 0.0, 0.0, 0.0, 0.0], 1, 2), (904, [1.0], 1, 2), (905, [], 1, 2)]
     points = frame(spark, rows + odd + [rows[0], (None, rows[1][1], 1, 2)]).withColumn("embedding", fixed_point("embedding", 64, 1_000_000))
     got = whiten(points.repartition(5), components=4).toPandas()
     x = np.floor(64 * np.vstack([raw, raw[:2]])).astype(int) + 1_000_000
