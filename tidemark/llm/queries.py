@@ -17,6 +17,7 @@ from tidemark.llm.piece_codec import Vocabulary, encode_documents
 from tidemark.llm.secret_scan import KINDS as SECRET_KINDS
 from tidemark.llm.secret_scan import find_secrets
 from tidemark.llm.spans import count_of_kind, span_list
+from tidemark.llm.suffix_dedup import remove_earlier_strings
 from tidemark.llm.toxicity import FactorizationMachine, score_documents, train
 from tidemark.llm.url_reputation import judge_urls
 from tidemark.llm.vector_search import nearest_vectors
@@ -94,6 +95,15 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return whiten(read_table(spark, data_dir, "embeddings").withColumn("embedding", fixed_point("embedding", 64, 1_000_000)))
 
 
+def documents_without_earlier_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sizes and a digest of every document without the 50-byte strings that earlier ones hold."""
+    rest = remove_earlier_strings(read_table(spark, data_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return rest.select(
+        "doc_id", (F.length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def near_document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their five-word shingles, and the one of each that stays."""
     return near_duplicates(read_table(spark, data_dir, "documents"))
