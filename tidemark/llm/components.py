@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from tidemark.llm.lineage import checkpointed
 
 
-def local_roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For nodes 0 to n-1, the smallest node that links (a, b) connect each with."""
-    root = np.arange(n)
+def local_roots(n: int, a: np.ndarray, b: np.ndarray, root: np.ndarray | None = None) -> np.ndarray:
+    """For nodes 0 to n-1, the smallest node that links (a, b) connect each with, besides those that ``root`` holds."""
+    root = np.arange(n) if root is None else root.copy()
     while len(a):
         low = np.minimum(root[a], root[b])
         np.minimum.at(root, root[a], low)
@@ -30,7 +30,8 @@ def components(links: DataFrame) -> DataFrame:
     its larger neighbours, then its smaller ones and itself, to the smallest
     node it knows.  Both keep what is connected, and trees end up one step
     deep after a number of rounds that grows with the logarithm of their
-    size.  No node's neighbours are ever gathered in one place.
+    size.  The joins of a
+    node with very many neighbours are sorted on disk, not held in memory.
     """
     links = checkpointed(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct())
     state = None

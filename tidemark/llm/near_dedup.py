@@ -85,12 +85,34 @@ def _in_blocks(df: DataFrame, key: Column, n: str, block_rows: int) -> DataFrame
     ).drop("_own", "_other")
 
 
-def _links(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> pa.Table:
-    """Links between rows, reduced to one from each connected id to the smallest."""
-    nodes, at = np.unique(ids, return_inverse=True)
-    root = local_roots(len(nodes), at[a], at[b])
-    moved = np.flatnonzero(root != np.arange(len(nodes)))
-    return pa.table({"a": nodes[moved], "b": nodes[root[moved]]})
+class _Connected:
+    """Ids of rows, joined by pairs of rows that are added a few at a time and never kept for long."""
+
+    def __init__(self, ids: np.ndarray) -> None:
+        self.nodes, self.at = np.unique(ids, return_inverse=True)
+        self.root = np.arange(len(self.nodes))
+        self.pairs: list[tuple[np.ndarray, np.ndarray]] = []
+        self.held = 0
+
+    def add(self, left: np.ndarray, right: np.ndarray) -> None:
+        left, right = self.at[left], self.at[right]
+        fresh = self.root[left] != self.root[right]
+        self.pairs.append((left[fresh], right[fresh]))
+        self.held += int(fresh.sum())
+        if self.held > 500_000:
+            self._join()
+
+    def _join(self) -> None:
+        if self.held:
+            left, right = (np.concatenate(side) for side in zip(*self.pairs, strict=True))
+            self.root = local_roots(len(self.root), left, right, self.root)
+        self.pairs, self.held = [], 0
+
+    def links(self) -> pa.Table:
+        """One link from every id to the smallest that it is connected with."""
+        self._join()
+        moved = np.flatnonzero(self.root != np.arange(len(self.root)))
+        return pa.table({"a": self.nodes[moved], "b": self.nodes[self.root[moved]]})
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.85, id_col: str = "doc_id", text_col: str = "text",
@@ -147,17 +169,16 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.85, id_col: str = "do
         ids = table.column("doc_id").to_numpy()
         packed = np.frombuffer(b"".join(table.column("packed").to_pylist()), np.uint64).reshape(-1, WORDS)
         end = np.repeat(np.append(first[1:], len(ids)), np.diff(np.append(first, len(ids))))
-        left, right = [], []
+        connected = _Connected(ids)
         rows, apart = np.arange(len(ids)), 1
         while len(rows := rows[rows + apart < end[rows]]):
             near = rows[estimated_similarity(packed[rows], packed[rows + apart]) >= least]
-            left.append(near)
-            right.append(near + apart)
+            connected.add(near, near + apart)
             apart += 1
-        return _links(ids, np.concatenate([*left, rows]), np.concatenate([*right, rows]))
+        return connected.links()
 
     likely = _whole_groups(_in_blocks(members, F.col("key"), "n", block_rows).select("group", "doc_id", "packed"),
-                           estimate, "a long, b long", 500_000, 64 << 20)
+                           estimate, "a long, b long", 200_000, 16 << 20)
     clusters = components(likely)
     sized = clusters.join(clusters.groupBy("component").agg(F.count("*").alias("n")), "component")
     candidates = texts.join(sized.withColumnRenamed("node", "doc_id"), "doc_id")
@@ -166,12 +187,11 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.85, id_col: str = "do
         ids = table.column("doc_id").to_numpy()
         texts = table.column("text").to_pylist()
         sets = [s for a, b in text_blocks(texts) for s in shingle_sets(texts[a:b], words)]
-        left, right = [], []
+        connected = _Connected(ids)
         for a, b in zip(first.tolist(), [*first[1:].tolist(), len(ids)], strict=True):
             x, y = np.nonzero(np.triu(similar_sets(sets[a:b], similarity), 1))
-            left.append(a + x)
-            right.append(a + y)
-        return _links(ids, np.concatenate(left), np.concatenate(right))
+            connected.add(a + x, a + y)
+        return connected.links()
 
     confirmed = _whole_groups(_in_blocks(candidates, F.col("component"), "n", block_rows // 4).select("group", "doc_id", "text"),
                               confirm, "a long, b long", 20_000, 32 << 20)

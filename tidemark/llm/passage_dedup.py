@@ -46,7 +46,8 @@ def without_lines(text: str, cuts: list[tuple[int, int]]) -> str:
     return "\n".join(kept + lines[at:])
 
 
-def remove_repeated_passages(docs: DataFrame, least_words: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, least_words: int = 50, id_col: str = "doc_id", text_col: str = "text",
+                             group_col: str | None = None) -> DataFrame:
     """The documents without passages that another document, or an earlier place, already holds.
 
     A passage is any run of whole lines with ``least_words`` words or more;
@@ -55,6 +56,10 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = 50, id_col: str
     one in the document of the smallest id, and there the first.  The others
     are cut out; shorter repeats, such as headings, stay.
 
+    ``group_col`` names groups of near copies by the smallest id in each.  What
+    only one group's members share stays in all of them, so that they are still
+    alike when a later step keeps one; cut, the others would be left as scraps.
+
     All columns are returned with the text changed.  Documents left without
     any text were copies and are dropped.  Null and blank texts stay as they
     are.  A null id gives way to any other; rows that repeat an id with the
@@ -63,23 +68,31 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = 50, id_col: str
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(doc_id, mark, *run) for doc_id, mark, text in zip(*[c.to_pylist() for c in batch.columns], strict=True)
+            rows = [(*doc, *run) for *doc, text in zip(*[c.to_pylist() for c in batch.columns], strict=True)
                     for run in line_runs(text, least_words)]
-            columns = zip(*rows, strict=True) if rows else [()] * 5
-            kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["id", "mark", "begin", "end", "run"])
+            names = [*docs_read[:-1], "begin", "end", "run"]
+            kinds = [*[pa.int64()] * len(docs_read[:-1]), pa.int32(), pa.int32(), pa.binary()]
+            columns = zip(*rows, strict=True) if rows else [()] * len(names)
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
 
     # Rows without an id, or with the same one, are told apart by a hash of their text.
     last = F.lit((1 << 63) - 1)
     key = F.coalesce(F.col(id_col).cast("long"), last)
-    texts = docs.select(key.alias("id"), F.xxhash64(text_col).alias("mark"), F.col(text_col).alias("text")).where(F.col("text").rlike(r"\S"))
-    runs = texts.mapInArrow(cut, "id long, mark long, begin int, end int, run binary")
-    place = F.struct("id", "mark", "begin", "end")
+    mark = F.xxhash64(text_col)
+    team = [F.when(F.col(id_col).isNull(), mark).otherwise(F.coalesce(group_col, key)).alias("team")] if group_col else []
+    texts = docs.select(*team, key.alias("id"), mark.alias("mark"), F.col(text_col).alias("text")).where(F.col("text").rlike(r"\S"))
+    # The document that a group is named by comes first, as a later step keeps it.
+    order = [(F.col("id") != F.col("team")).alias("copy"), "team"] if group_col else []
+    place = F.struct(*order, "id", "mark", "begin", "end")
+    docs_read = texts.columns
+    runs = texts.mapInArrow(cut, "".join(f"{c} long, " for c in docs_read[:-1]) + "begin int, end int, run binary")
     groups = runs.groupBy("run").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    own = (F.col("id") == F.col("first.id")) & (F.col("mark") == F.col("first.mark"))
+    taken = (place != F.col("first")) & (own | (F.col("team") != F.col("first.team"))) if group_col else place != F.col("first")
     # A run may overlap its first copy, which stays whole.
-    begin = F.when((F.col("id") == F.col("first.id")) & (F.col("mark") == F.col("first.mark")), F.greatest("begin", "first.end")).otherwise(F.col("begin"))
+    begin = F.when(own, F.greatest("begin", "first.end")).otherwise(F.col("begin"))
     repeated = (
-        runs.join(groups, "run").where(place != F.col("first")).groupBy(F.col("id").alias("_id"), F.col("mark").alias("_mark"))
+        runs.join(groups, "run").where(taken).groupBy(F.col("id").alias("_id"), F.col("mark").alias("_mark"))
         .agg(F.collect_set(F.struct(begin.alias("begin"), "end")).alias("_repeated"))
     )
 
