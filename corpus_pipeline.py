@@ -18,15 +18,26 @@ from tidemark.llm.piece_codec import encode_documents
 from tidemark.llm.toxicity import score_column
 
 
+#: Share of common shingles from which documents are copies of each other.
+COPY_SIMILARITY = 0.8
+
+
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents whose text scores as toxic."""
+    """Drops documents whose text scores as toxic.  Null and empty texts stay; repeated rows share their fate."""
     machine = queries.toxicity_machine(docs, spark, sf_dir)
     return docs.where(score_column(machine, F.col("text")) < queries.TOXIC_FROM)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts out passages of 50 words or more that another document holds."""
-    return remove_repeated_passages(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    """Cuts out passages of 50 words or more that another document holds.
+
+    Near copies keep what only they share, so that the next stage still finds
+    them alike and no scraps are left.  Null and blank texts stay; repeated rows
+    stay alike.
+    """
+    copies = near_duplicates(docs, similarity=COPY_SIMILARITY).groupBy("doc_id").agg(F.min("component_id").alias("copies_of"))
+    rest = remove_repeated_passages(docs.join(copies, "doc_id", "left"), group_col="copies_of")
+    return rest.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,19 +46,22 @@ def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     Rows repeated whole are one document.  Rows without an id can't be named
     in a group and stay.
     """
-    kept = near_duplicates(docs, similarity=0.8).where("kept AND doc_id IS NOT NULL").select("doc_id").distinct()
+    kept = near_duplicates(docs, similarity=COPY_SIMILARITY).where("kept AND doc_id IS NOT NULL").select("doc_id").distinct()
     named = docs.join(kept, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"])
     return named.union(docs.where("doc_id IS NULL"))
 
 
 def mixed_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeats documents of rarer languages until the wanted shares are met; every document stays at least once."""
+    """Repeats documents of rarer languages until the wanted shares are met.
+
+    Every document stays at least once, those without text or id included.
+    """
     labelled = queries.labelled_languages(docs, spark, sf_dir)
     return mixed_documents(docs, mixing_rates(docs, labelled, queries.LANGUAGE_SHARES, least=1.0, size=None))
 
 
 def as_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encodes every text as ids of vocabulary pieces."""
+    """Encodes every text as ids of vocabulary pieces; null and empty texts have none."""
     return encode_documents(docs, queries.piece_vocabulary())
 
 
