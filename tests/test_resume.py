@@ -64,6 +64,8 @@ def test_renaming_onto_an_existing_folder_is_refused(spark, scratch):
         (' {"id":1.50} ', False, "1.50"),
         ('{"x":{"id":7},"id":1e3}', False, "1e3"),
         ('{"id":-0}', False, "-0"),
+        ('{"id":1.50,"x":{"id":1.5}}', False, "1.50"),
+        ('{"n":"\\\\","note":"\\"id\\":1, 2","id" : 20e-1 }', False, "20e-1"),
         ('{"id":' + "123456789" * 5 + "}", False, "123456789" * 5),
         ('{"id":"1.50"}', False, "1.50"),
         ('{"id":true}', False, "true"),

@@ -88,6 +88,8 @@ def test_keyed_upsert_seq_orders_messages_of_an_id(spark, sf_small):
         assert seqs == sorted(seqs)
     two = puts.groupBy("seq").count().filter("count <> 2").count()
     assert two == 0
+    first = 10 + (2 << keyed_table.BATCH_SHIFT)
+    assert sorted(r["seq"] for r in rows) == list(range(first, first + len(rows))), "numbers follow each other without gaps across tasks"
 
 
 def test_rows_to_json_round_trip(spark, sf_small):
@@ -120,24 +122,22 @@ def test_rows_to_json_escapes(spark):
 
 def test_topic_writer_recovers_lost_end_offsets(spark, sf_small, scratch):
     """A batch published before a crash, without its end offsets, is completed on rerun."""
-    from tidemark.streaming import ledger as L
-
     log = read_table(spark, sf_small, "cell_mutations")
     first, second = log.filter("batch_id % 2 = 0"), log.filter("batch_id % 2 = 1")
     topic_dir = f"{scratch}/t"
-    original = L.commit
+    original = topic.record_ends
 
     def lost(*a, **k):
         raise RuntimeError("crash before recording ends")
 
-    L.commit = lost
+    topic.record_ends = lost
     try:
         try:
             cdc.changed_key_batch(first, 0, topic_dir, 3)
         except RuntimeError:
             pass
     finally:
-        L.commit = original
+        topic.record_ends = original
     cdc.changed_key_batch(first, 0, topic_dir, 3)
     cdc.changed_key_batch(second, 1, topic_dir, 3)
     msgs = read_published(spark, topic_dir, cdc.TOPIC_SCHEMA).collect()
@@ -155,9 +155,10 @@ def test_screen_payloads_writes_valid_and_rejects_apart(spark, sf_small, scratch
     from tidemark.plans import messages
 
     out = messages.screen_payloads(spark, sf_small, output_dir=f"{scratch}/screen")
-    rejects = spark.read.parquet(f"{scratch}/screen/rejects")
+    rejects = spark.read.parquet(f"{scratch}/screen/valid=false")
     assert rejects.count() == out.filter("NOT valid").count()
     assert {"value", "reason"} <= set(rejects.columns)
-    assert spark.read.parquet(f"{scratch}/screen/valid").count() == out.filter("valid").count()
+    assert rejects.filter("reason IS NULL").count() == 0 and rejects.filter("reason <> 'empty' AND value IS NULL").count() == 0
+    assert spark.read.parquet(f"{scratch}/screen/valid=true").count() == out.filter("valid").count()
     with pytest.raises(ValueError):
         messages.screen_payloads(spark, sf_small, output_dir=f"{scratch}/strict", strict=True)

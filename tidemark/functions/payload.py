@@ -10,14 +10,15 @@ null members as null.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # JSON white space: space, tab, carriage return, line feed.
 JSON_WHITESPACE = " \t\r\n"
 
+# The next number outside of any string, after what stands between it and the one before.
+BARE_NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -53,16 +54,13 @@ def is_object(stripped_text: Column, parsed: Column) -> Column:
 def field(parsed: Column, name: str, value: Column | str) -> Column:
     """Top-level member `name` as a string (null if absent or JSON null).
 
-    A VARIANT keeps a number's value but not its spelling (`1.50`, `1e3`), so
-    numbers are read from the payload: the last one under this name that has
-    the parsed value.
+    A VARIANT keeps a number's value but not its spelling (`1.50`, `1e3`), so a
+    payload whose member is a number is parsed again with its numbers in quotes.
     """
-    text = F.try_variant_get(parsed, f"$.{name}", "string")
-    number = rf'"{re.escape(name)}"\s*:\s*(-?[0-9][0-9.eE+-]*)'
-    kind = json_type(F.schema_of_variant(F.try_variant_get(parsed, f"$.{name}", "variant")))
-    same = F.filter(F.regexp_extract_all(_col(value), F.lit(number), F.lit(1)), lambda n: n.try_cast("double") == text.try_cast("double"))
-    spelled = F.when(kind == "number", F.coalesce(F.try_element_at(same, F.lit(-1)), text)).otherwise(text)
-    return F.when(_col(value).rlike(number), spelled).otherwise(text)
+    member = F.try_variant_get(parsed, f"$.{name}", "variant")
+    quoted = F.try_parse_json(F.regexp_replace(_col(value), F.lit(BARE_NUMBER), F.lit('$1"$2"')))
+    is_number = json_type(F.schema_of_variant(member)) == "number"
+    return F.when(is_number, F.try_variant_get(quoted, f"$.{name}", "string")).otherwise(F.try_variant_get(parsed, f"$.{name}", "string"))
 
 
 def json_type(schema: Column) -> Column:

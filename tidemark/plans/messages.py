@@ -52,16 +52,16 @@ SELECT partition_id, msg_offset, id, name, sex, corrupt FROM screened"""
 
 
 def screen_payloads(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
-    """Screened messages; valid records and rejects are also written apart, as `valid=true` and `valid=false` under `output_dir`.
+    """Screened messages; valid records and rejects are also written apart, to `valid=true` and `valid=false` under `output_dir`.
 
-    Without `output_dir` a new folder under the session's checkpoint root is
+    The folder must not exist yet.  Without `output_dir` a new folder under the session's checkpoint root is
     used.  In strict mode the first reject fails the job before any write.
     """
     from tidemark.session import work_dir
 
     out = output_dir or work_dir(spark, "screen_payloads")
     screened = screened_messages(spark, data_dir)
-    return write_screened(screened, f"{out}/screened", strict).select("partition_id", "msg_offset", "valid", "reason", "id", "name", "sex")
+    return write_screened(screened, out, strict).select("partition_id", "msg_offset", "valid", "reason", "id", "name", "sex")
 
 
 SCREEN_PAYLOADS_SQL = f"""WITH {SCREENED_USER_MESSAGES}
@@ -82,7 +82,7 @@ def write_screened(screened: DataFrame, path: str, strict: bool = False) -> Data
             )
     raw = [F.when(~F.col("valid"), F.col(c)).alias(c) for c in ("msg_key", "value")]
     rows = screened.select("topic", "partition_id", "msg_offset", "ts", *raw, "reason", "id", "name", "sex", "valid")
-    rows.write.mode("overwrite").partitionBy("valid").parquet(path)
+    rows.write.mode("errorifexists").partitionBy("valid").parquet(path)
     return screened.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -166,11 +166,11 @@ def profiles_json(profiles: DataFrame) -> DataFrame:
 
 
 def export_profiles_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Profiles written as JSON lines to `output_dir` (a new work folder by default), read back as id, json."""
+    """Profiles written as JSON lines to `output_dir` (which must not exist yet; a new work folder by default), read back as id, json."""
     from tidemark.session import work_dir
 
     out = output_dir or work_dir(spark, "export_profiles_json")
-    profiles_json(current_profiles(spark, data_dir)).select(F.col("json").alias("value")).write.mode("overwrite").text(out)
+    profiles_json(current_profiles(spark, data_dir)).select(F.col("json").alias("value")).write.mode("errorifexists").text(out)
     lines = spark.read.text(out)
     return lines.select(F.get_json_object("value", "$.id").alias("id"), F.col("value").alias("json"))
 

@@ -59,6 +59,14 @@ def batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id}"
 
 
+def latest_batch(spark: SparkSession, root: str, before: int | None = None) -> int | None:
+    """The highest batch id published under `root` (below `before`, if given); None without any."""
+    fs, p = _fs(spark, root)
+    names = [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
+    ids = [int(name[9:]) for name in names if name.startswith("batch_id=") and name[9:].isdigit()]
+    return max((i for i in ids if before is None or i < before), default=None)
+
+
 def publish_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet", options: dict | None = None) -> bool:
     """Write `df` as batch `batch_id` under `root` once; returns False if it was already there."""
     spark = df.sparkSession
