@@ -14,7 +14,7 @@ from tests.conftest import duck_views
 from tests.helpers import rows_of, rows_of_sql
 from tidemark.plans import ages, messages, offsets, cdc, queue, table, words
 from tidemark.streaming import counts as stream_counts
-from tidemark.streaming import feeds
+from tidemark.streaming import feeds, requests
 
 CASES = {
     "current_profiles_with_age": (messages.current_profiles_with_age, messages.CURRENT_PROFILES_WITH_AGE_SQL),
@@ -70,6 +70,11 @@ CASES = {
     "stream_word_count": (stream_counts.stream_word_count, stream_counts.STREAM_WORD_COUNT_SQL),
     "hourly_word_counts": (stream_counts.hourly_word_counts, stream_counts.HOURLY_WORD_COUNTS_SQL),
     "windowed_message_counts": (stream_counts.windowed_message_counts, stream_counts.WINDOWED_MESSAGE_COUNTS_SQL),
+    "merge_daily_changes": (table.merge_daily_changes, table.MERGE_DAILY_CHANGES_SQL),
+    "document_change_feed": (table.document_change_feed, table.DOCUMENT_CHANGE_FEED_SQL),
+    "offset_read_audit": (offsets.offset_read_audit, offsets.OFFSET_READ_AUDIT_SQL),
+    "ledger_snapshots": (offsets.ledger_snapshots, offsets.LEDGER_SNAPSHOTS_SQL),
+    "index_request_schedule": (requests.index_request_schedule, requests.INDEX_REQUEST_SCHEDULE_SQL),
     "user_ingest": (cdc.user_ingest, cdc.USER_INGEST_SQL),
     "index_sync": (cdc.index_sync, cdc.INDEX_SYNC_SQL),
     "user_age_stream": (cdc.user_age_stream, cdc.USER_AGE_STREAM_SQL),

@@ -9,7 +9,7 @@ from where it was rewound to.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import floor_to_hour
@@ -207,3 +207,43 @@ def late_messages(messages: DataFrame, threshold_seconds: int = 60, rows_per_buc
     return prior.filter(lateness > threshold_seconds * 1_000_000).select(
         "partition_id", "msg_offset", "ts", lateness.alias("lateness_us")
     )
+
+
+def read_audit(ledger: DataFrame, messages: DataFrame, rows_per_bucket: int = 2_000_000) -> DataFrame:
+    """Longest runs of offsets that a group read equally often, with the messages in them.
+
+    For every (topic, group_id, partition_id) of the ledger the runs cover all
+    offsets from 0 to the log's end, or to the furthest commit past it:
+    range_from, range_until (exclusive), reads (0 if never read) and messages.
+
+    Each read adds one where it begins and takes it away where it ends, so a
+    running sum over these marks gives the number of reads between them.
+    Another one over the topic's offsets gives the messages before each mark.
+    """
+    def mark(rows: DataFrame, at: Column, change: int, is_edge: bool = False) -> DataFrame:
+        return rows.select(*LEDGER_KEY, at.cast("long").alias("at"), F.lit(change).alias("change"), F.lit(is_edge).alias("is_edge"))
+
+    reads = ledger.distinct()
+    real = reads.where("until_offset > from_offset")
+    ends = reads.groupBy(*LEDGER_KEY).agg(F.max("until_offset").alias("furthest")).join(log_ends(messages), ["topic", "partition_id"], "left")
+    end = F.greatest("furthest", F.coalesce("log_end", F.lit(0)))
+    marks = (
+        mark(real, F.col("from_offset"), 1).union(mark(real, F.col("until_offset"), -1))
+        .union(mark(ends, F.lit(0), 0, True)).union(mark(ends, end, 0, True))
+    )
+    # Where one batch ends and the next begins nothing changes, so few marks are left.
+    marks = ordered.materialize(marks.groupBy(*LEDGER_KEY, "at").agg(F.sum("change").alias("change"), F.max("is_edge").alias("is_edge")).where("change <> 0 OR is_edge"))
+    edges = ordered.prefix_sum_before(ordered.with_order_buckets(marks, LEDGER_KEY, "at", rows_per_bucket), LEDGER_KEY, "at", "change", "before")
+
+    partition = ["topic", "partition_id"]
+    landed = messages.select(*partition, F.col("msg_offset").alias("at")).distinct().withColumn("landed", F.lit(1))
+    both = edges.select(*partition, "at").distinct().withColumn("landed", F.lit(0)).union(landed)
+    both = ordered.materialize(both.groupBy(*partition, "at").agg(F.sum("landed").alias("landed"), F.min("landed").alias("_least")))
+    placed = ordered.prefix_sum_before(ordered.with_order_buckets(both, partition, "at", rows_per_bucket), partition, "at", "landed", "earlier")
+    edges = edges.join(placed.where("_least = 0").select(*partition, "at", "earlier"), [*partition, "at"])
+
+    following = Window.partitionBy(*LEDGER_KEY).orderBy("at")
+    runs = edges.select(
+        *LEDGER_KEY, F.col("at").alias("range_from"), F.lead("at").over(following).alias("range_until"), (F.col("before") + F.col("change")).alias("reads"),
+        (F.lead("earlier").over(following) - F.col("earlier")).alias("messages"))
+    return runs.where("range_until IS NOT NULL")

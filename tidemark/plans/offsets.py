@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.functions.time import utc_timestamp
 from tidemark.operators import offsets as O
+from tidemark.session import work_dir
 from tidemark.sources.tables import read_table
+from tidemark.streaming import snapshots
 
 TOPIC_TABLES = ("user_messages", "age_messages")
 
@@ -138,3 +141,39 @@ LATE_MESSAGES_SQL = """SELECT partition_id, msg_offset, ts, epoch_us(prior_max)
   SELECT *, max(ts) OVER (PARTITION BY partition_id ORDER BY msg_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
   FROM (SELECT DISTINCT ON (partition_id, msg_offset) partition_id, msg_offset, ts FROM user_messages))
 WHERE epoch_us(prior_max) - epoch_us(ts) > 60000000"""
+
+
+def offset_read_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offsets that each consumer group never read, read once or read again, with the messages they hold."""
+    first, second = (read_table(spark, data_dir, t).select("topic", "partition_id", "msg_offset") for t in TOPIC_TABLES)
+    return O.read_audit(read_table(spark, data_dir, "offset_commits"), first.union(second))
+
+
+# Counts the reads of every single offset.
+OFFSET_READ_AUDIT_SQL = f"""WITH {_LOG_ENDS_SQL}, c AS (SELECT DISTINCT * FROM offset_commits),
+k AS (SELECT topic, group_id, partition_id, greatest(max(until_offset), coalesce(max(log_end), 0)) AS top
+      FROM c LEFT JOIN log_ends USING (topic, partition_id) GROUP BY ALL),
+o AS (SELECT topic, group_id, partition_id, unnest(range(top)) AS o FROM k),
+r AS (SELECT o.*, (SELECT count(*) FROM c WHERE c.topic = o.topic AND c.group_id = o.group_id AND c.partition_id = o.partition_id
+                   AND o.o >= c.from_offset AND o.o < c.until_offset) AS reads FROM o),
+m AS (SELECT DISTINCT topic, partition_id, msg_offset AS o, 1 AS landed FROM user_messages
+      UNION ALL SELECT DISTINCT topic, partition_id, msg_offset, 1 FROM age_messages),
+g AS (SELECT *, row_number() OVER (PARTITION BY topic, group_id, partition_id ORDER BY o)
+              - row_number() OVER (PARTITION BY topic, group_id, partition_id, reads ORDER BY o) AS run FROM r)
+SELECT topic, group_id, partition_id, min(o) AS range_from, max(o) + 1 AS range_until, reads, count(landed) AS messages
+FROM g LEFT JOIN m USING (topic, partition_id, o) GROUP BY topic, group_id, partition_id, reads, run"""
+
+SNAPSHOT_DAYS = tuple(f"2026-03-{day:02} 00:00:00" for day in range(2, 9))
+
+
+def ledger_snapshots(spark: SparkSession, data_dir: str, snapshot_dir: str | None = None, days: tuple[str, ...] = SNAPSHOT_DAYS) -> DataFrame:
+    """Every group's positions at the end of each day; each snapshot is made from the one before and that day's commits."""
+    out, ledger = snapshot_dir or work_dir(spark, "ledger_snapshots"), read_table(spark, data_dir, "offset_commits")
+    for day in days:
+        snapshots.save(spark, ledger, out, utc_timestamp(day))
+    return snapshots.all_saved(spark, out)
+
+
+LEDGER_SNAPSHOTS_SQL = f"""WITH d AS (SELECT unnest(range(TIMESTAMPTZ '{SNAPSHOT_DAYS[0]}+00', TIMESTAMPTZ '{SNAPSHOT_DAYS[-1]}+00' + INTERVAL 1 DAY, INTERVAL 1 DAY)) AS snapshot_at)
+SELECT snapshot_at, topic, group_id, partition_id, {LAST_COMMIT_SQL} AS next_offset, arg_max(batch_id, (committed_at, batch_id, until_offset)) AS batch_id
+FROM d JOIN offset_commits ON committed_at < snapshot_at GROUP BY ALL"""

@@ -75,6 +75,18 @@ idx_fields AS (
 )
 """
 
+# The mutation log continued by one put per valid user message from group1's position on (needs `screened` and `starts`).
+CHAINED_LOG = r"""
+fresh AS (
+  SELECT id, name, sex, (SELECT max(seq) FROM cell_mutations) + row_number() OVER (ORDER BY s.ts, partition_id, s.msg_offset) AS seq
+  FROM screened s LEFT JOIN starts USING (partition_id) WHERE s.valid AND s.msg_offset >= coalesce(starts.start_offset, 0)
+), idx_log AS (
+  SELECT row_key, seq, op, family, qualifier, value FROM cell_mutations
+  UNION ALL SELECT id, seq, 'put', 'cf1', 'name', name FROM fresh
+  UNION ALL SELECT id, seq, 'put', 'cf2', 'sex', sex FROM fresh
+)
+"""
+
 # Tokens of each non-null line, split on single spaces with trailing empties dropped.
 WORD_TOKENS = r"""
 word_lines AS (

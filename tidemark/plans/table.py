@@ -12,6 +12,7 @@ from tidemark.operators import counts as K
 from tidemark.operators import index as I
 from tidemark.operators import messages as M
 from tidemark.operators import ordered
+from tidemark.operators.document_changes import document_changes
 from tidemark.plans.messages import AS_OF, current_profiles
 from tidemark.plans.sql_common import (
     CURRENT_PROFILES,
@@ -20,6 +21,8 @@ from tidemark.plans.sql_common import (
     SCREENED_USER_MESSAGES,
     age_sql,
 )
+from tidemark.session import work_dir
+from tidemark.sinks import current_table
 from tidemark.sources.tables import read_table
 
 STATE_AS_OF = "2026-03-04 00:00:00"
@@ -350,3 +353,68 @@ def rows_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
     cells = read_table(spark, data_dir, "table_cells")
     return cells.select("row_key", "family", "qualifier", row_json(["row_key", "family", "qualifier", "value", "seq"]).alias("json"))
+
+
+#: Two-second batches in a day.
+DAY_OF_BATCHES = 43_200
+
+
+def merge_daily_changes(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Merge each day's arrived mutations into the saved table; returns every cell that a merge changed.
+
+    The table begins as the snapshot.  Merges made before are not repeated, so
+    running the job again on the same `table_dir` changes nothing.
+    """
+    out = table_dir or work_dir(spark, "current_table")
+    current_table.merge(spark, out, C.snapshot_as_puts(read_table(spark, data_dir, "table_cells")), -1)
+    log = _log(spark, data_dir)
+    day = F.floor(F.col("batch_id") / DAY_OF_BATCHES)
+    for merge_id in sorted(r[0] for r in log.select(day).distinct().collect()):
+        of_day = F.col("batch_id").between(merge_id * DAY_OF_BATCHES, (merge_id + 1) * DAY_OF_BATCHES - 1)
+        current_table.merge(spark, out, log.where(of_day), merge_id)
+    return current_table.reported_changes(spark, out).where("merge_id >= 0")
+
+
+# One replay per merge, compared with the one before.
+MERGE_DAILY_CHANGES_SQL = """WITH merges AS (SELECT DISTINCT batch_id // 43200 AS merge_id FROM cell_mutations),
+stages AS (SELECT merge_id FROM merges UNION ALL SELECT -1),
+log AS (
+  SELECT DISTINCT row_key, seq, op, family, qualifier, value, batch_id // 43200 AS merged FROM cell_mutations
+  UNION ALL SELECT row_key, seq, 'put', family, qualifier, value, -1 FROM table_cells),
+cells AS (
+  SELECT s.merge_id, row_key, family, qualifier, max(seq) AS seq, arg_max_null(value, (seq, value IS NOT NULL, value)) AS value
+  FROM stages s JOIN log ON merged <= s.merge_id WHERE op = 'put' GROUP BY ALL),
+masks AS (
+  SELECT c.merge_id, c.row_key, c.family, c.qualifier, max(d.seq) AS masked
+  FROM cells c JOIN log d ON d.op = 'delete' AND d.row_key = c.row_key AND d.merged <= c.merge_id
+    AND (d.family IS NULL OR (d.family = c.family AND (d.qualifier IS NULL OR d.qualifier = c.qualifier)))
+  GROUP BY ALL),
+live AS (
+  SELECT c.* FROM cells c LEFT JOIN masks m ON m.merge_id = c.merge_id AND m.row_key = c.row_key
+    AND m.family IS NOT DISTINCT FROM c.family AND m.qualifier IS NOT DISTINCT FROM c.qualifier
+  WHERE masked IS NULL OR seq > masked),
+before AS (SELECT m.merge_id, (SELECT max(s.merge_id) FROM stages s WHERE s.merge_id < m.merge_id) AS previous FROM merges m),
+sides AS (
+  SELECT b.merge_id, row_key, family, qualifier, value, seq, false AS now FROM before b JOIN live l ON l.merge_id = b.previous
+  UNION ALL SELECT merge_id, row_key, family, qualifier, value, seq, true FROM live WHERE merge_id >= 0)
+SELECT merge_id, row_key, family, qualifier, max(value) FILTER (NOT now) AS old_value, max(seq) FILTER (NOT now) AS old_seq,
+       max(value) FILTER (now) AS value, max(seq) FILTER (now) AS seq
+FROM sides GROUP BY ALL
+HAVING old_seq IS DISTINCT FROM max(seq) FILTER (now) OR old_value IS DISTINCT FROM max(value) FILTER (now)"""
+
+
+def document_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change of a document field with the value it replaced."""
+    return document_changes(_log(spark, data_dir))
+
+
+# For each field the put before and the deletes around it, by correlated lookups.
+DOCUMENT_CHANGE_FEED_SQL = f"""WITH f AS (SELECT row_key, seq, field, value FROM ({CELLS_TO_DOCUMENT_SQL})),
+d AS (SELECT DISTINCT row_key, seq FROM cell_mutations WHERE op = 'delete'),
+p AS (SELECT f.*, (SELECT min(d.seq) FROM d WHERE d.row_key = f.row_key AND d.seq >= f.seq) AS gone,
+             lead(seq) OVER (PARTITION BY row_key, field ORDER BY seq) AS next_seq,
+             lag(seq) OVER (PARTITION BY row_key, field ORDER BY seq) AS prev_seq,
+             lag(value) OVER (PARTITION BY row_key, field ORDER BY seq) AS prev_value FROM f),
+q AS (SELECT p.*, prev_seq IS NOT NULL AND NOT EXISTS (SELECT 1 FROM d WHERE d.row_key = p.row_key AND d.seq >= p.prev_seq AND d.seq < p.seq) AS held FROM p)
+SELECT row_key AS doc_id, seq, 'upsert' AS action, field, CASE WHEN held THEN prev_value END AS old_value, CASE WHEN held THEN prev_seq END AS old_seq, value FROM q
+UNION ALL SELECT row_key, gone, 'delete', field, value, seq, NULL FROM p WHERE gone IS NOT NULL AND (next_seq IS NULL OR gone < next_seq)"""

@@ -10,6 +10,7 @@ local file systems give; object stores need a transactional table format.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from py4j.protocol import Py4JJavaError
@@ -28,6 +29,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
     """Move a folder to a path that doesn't exist yet; False when another writer made it first.
 
@@ -63,7 +69,7 @@ def latest_batch(spark: SparkSession, root: str, before: int | None = None) -> i
     """The highest batch id published under `root` (below `before`, if given); None without any."""
     fs, p = _fs(spark, root)
     names = [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
-    ids = [int(name[9:]) for name in names if name.startswith("batch_id=") and name[9:].isdigit()]
+    ids = [int(found[1]) for name in names if (found := re.fullmatch(r"batch_id=(-?\d+)", name))]
     return max((i for i in ids if before is None or i < before), default=None)
 
 

@@ -3,8 +3,7 @@
 A topic is a folder of Parquet files of messages (topic, partition_id,
 msg_offset, msg_key, value, ts).  A stream over it picks up every file not
 yet processed; the checkpoint remembers which files were taken, so a restart
-reads no file twice.  Where Kafka is available, `kafka_stream` gives the same
-columns from a broker.
+reads no file twice.  For topics of a message broker see `tidemark.streaming.broker`.
 """
 
 from __future__ import annotations
@@ -44,25 +43,6 @@ def file_stream(
     return reader.parquet(folder)
 
 
-def kafka_stream(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "latest") -> DataFrame:
-    """Messages of a Kafka topic with the same columns as a file topic (needs the Kafka package)."""
-    raw = (
-        spark.readStream.format("kafka")
-        .option("kafka.bootstrap.servers", servers)
-        .option("subscribe", topic)
-        .option("startingOffsets", starting_offsets)
-        .load()
-    )
-    return raw.select(
-        "topic",
-        F.col("partition").alias("partition_id"),
-        F.col("offset").alias("msg_offset"),
-        F.col("key").cast("string").alias("msg_key"),
-        F.col("value").cast("string").alias("value"),
-        F.col("timestamp").alias("ts"),
-    )
-
-
 EARLIEST = -2  # Kafka's marker for "from the earliest retained offset"
 
 
@@ -79,17 +59,6 @@ def kafka_starting_offsets(topic: str, starts: dict[int, int], partitions: list[
     return json.dumps({topic: {str(p): o for p, o in sorted(offsets.items())}})
 
 
-def kafka_resume(
-    spark: SparkSession, servers: str, topic: str, positions: DataFrame, partitions: list[int]
-) -> DataFrame:
-    """A Kafka stream starting where the ledger's positions say (partition_id, start_offset).
-
-    A checkpoint, once the query has one, takes precedence over these offsets.
-    """
-    starts = {r["partition_id"]: r["start_offset"] for r in positions.collect()}
-    return kafka_stream(spark, servers, topic, kafka_starting_offsets(topic, starts, partitions))
-
-
 def positions_frame(spark: SparkSession, starts: dict[int, int]) -> DataFrame:
     rows = [(int(p), int(o)) for p, o in starts.items()]
     return spark.createDataFrame(rows, "partition_id int, start_offset bigint")
