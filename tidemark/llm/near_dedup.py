@@ -194,7 +194,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.85, id_col: str = "do
         return connected.links()
 
     confirmed = _whole_groups(_in_blocks(candidates, F.col("component"), "n", block_rows // 4).select("group", "doc_id", "text"),
-                              confirm, "a long, b long", 20_000, 32 << 20)
+                              confirm, "a long, b long", 5_000, 8 << 20)
     linked = components(confirmed).withColumnsRenamed({"node": "class_id", "component": "linked_id"})
     class_of = classes.select("set_id", F.col("doc_id").alias("class_id"))
     component = F.coalesce("linked_id", "class_id", "doc_id")

@@ -65,7 +65,7 @@ def shingle_sets(texts: list[str], words: int = 5) -> list[np.ndarray]:
     return sets
 
 
-def text_blocks(texts: list[str], most: int = 4_000_000) -> Iterator[tuple[int, int]]:
+def text_blocks(texts: list[str], most: int = 1_000_000) -> Iterator[tuple[int, int]]:
     """Ranges of texts with about ``most`` characters each, one text at least."""
     begin, size = 0, 0
     for i, t in enumerate(texts):
