@@ -62,6 +62,7 @@ CASES = {
     "count_by_value_per_batch": (queue.count_by_value_per_batch, queue.COUNT_BY_VALUE_PER_BATCH_SQL),
     "count_by_value_total": (queue.count_by_value_total, queue.COUNT_BY_VALUE_TOTAL_SQL),
     "age_from_id": (ages.age_from_id_job, ages.AGE_FROM_ID_SQL),
+    "profile_when_age_derived": (ages.profile_when_age_derived, ages.PROFILE_WHEN_AGE_DERIVED_SQL),
     "invalid_age_ids": (ages.invalid_age_ids, ages.INVALID_AGE_IDS_SQL),
     "stream_topic": (feeds.stream_topic, feeds.DISTINCT_USER_MESSAGES_SQL),
     "stream_topic_from_offsets": (feeds.stream_topic_from_offsets, feeds.STREAM_TOPIC_FROM_OFFSETS_SQL),
