@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
+import string
+
+from pyspark.sql import functions as F
 
 from tidemark.llm.personal_data import find_entities, find_personal_data, sanitised_documents
-from tidemark.llm.secret_scan import find_secrets
+from tidemark.llm.secret_scan import _random_part, find_secrets
 from tidemark.llm.url_reputation import judge_urls
 
 SCHEMA = "doc_id long, text string, found int, secrets int, _id int"
@@ -44,6 +48,18 @@ def test_keys_without_digits_and_next_to_known_secrets_are_found(spark):
     assert got == {0: [letters], 1: [symbols], 2: [key], 3: [key, key], 4: []}
 
 
+def test_random_parts_match_entropies_counted_anew(spark):
+    rng = random.Random(4)
+    values = ["".join(rng.choice(letters) for _ in range(rng.randint(1, 90))) for letters in ("ab1+", "abcdefgh01z", string.ascii_letters + "0123456789+/_=-") * 60]
+    values += ["aA" * 5_000 + "q7Zr1Xv9Lk2Tb8Wm4Yc6Ns3Pd5" + "b" * 5_000]
+    frame = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+    got = dict(frame.select("i", _random_part(F.col("v"), F.lit(2.9), 20)).collect())
+    for i, v in enumerate(values):
+        windows = [v[j : j + 20] for j in range(len(v) - 19)]
+        high = [j for j, w in enumerate(windows) if -sum(w.count(c) / 20 * math.log2(w.count(c) / 20) for c in set(w)) >= 2.9]
+        assert tuple(got[i]) == ((high[0], high[-1] + 20) if high else (0, 0)), v
+
+
 def test_entities_in_odd_places():
     assert find_entities("a@b@c.de x") == [(2, 0, 8)]
     assert find_entities("1.2.3.4.5.6.7.8 and 256.1.1.1") == [(0, 1, 7), (8, 1, 15)]

@@ -58,7 +58,7 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str],
 
 
 def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], least: float = 0.0, size: float | None = 1.0,
-                 pull: float = 1e-3, tolerance: float = 1e-3) -> DataFrame:
+                 damping: float = 1e-3, tolerance: float = 2e-3) -> DataFrame:
     """How often to take each document so that the domains' expected tokens match the targets.
 
     ``targets`` gives each domain's wanted share of tokens and ``size`` the
@@ -67,13 +67,13 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, flo
     ``domain``.
 
     With memberships p, tokens n and rates r, the totals A_k = sum(r n p_k)
-    are fitted to the targets by least squares, relative to each target, with
-    a slight ``pull`` of all rates towards 1.  The best rates are 1 plus a lift
-    for each domain times its membership, or ``least`` where that is more.  The
-    lifts are found by Newton steps, which need sums over all documents for
-    each domain and pair of domains; rare domains take no more steps than
-    others.  They end when no total is further than ``tolerance`` of its target
-    from the optimum.
+    are fitted to the targets by least squares.  Starting from 1, every rate
+    follows its own gradient and is put back to ``least`` where it falls below.
+    Errors are weighed by the inverse of the domains' common tokens
+    sum(n p_j p_k), so a full step is always safe and rare domains take no more
+    steps than others; ``damping`` holds back domains that hardly occur.  A step
+    needs one sum per domain over all documents.  The last one moves no total
+    by more than ``tolerance`` of its target.
 
     Returns ``doc_id``, ``n_tokens``, ``rate`` and ``membership`` (a map) for
     every row of ``docs``.  Null texts count as empty; empty texts have no
@@ -82,37 +82,27 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, flo
     no rows.
     """
     domains = sorted(targets)
-    wanted = [targets[d] / sum(targets.values()) for d in domains]
+    wanted = np.array([targets[d] / sum(targets.values()) for d in domains])
     members = stored(domain_posteriors(docs.select("doc_id", "text"), labelled, domains), "domain-memberships")
     p = [F.col(f"p{k}") for k in range(len(domains))]
-
-    tokens, *now = members.agg(F.sum("n_tokens"), *[F.sum(F.col("n_tokens") * x) for x in p]).first()
-    size = size or (max(a / tokens / w for a, w in zip(now, wanted, strict=True)) if tokens else 1.0)
-    wanted = np.array(wanted) * size
-
-    def raised(lift: np.ndarray) -> Column:
-        return reduce(lambda a, b: a + b, [x * float(v) for x, v in zip(p, lift, strict=True)], F.lit(1.0))
-
-    def measured(lift: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        """Value, slope and curvature of the function of the lifts that is least at the best rates."""
-        x, share = raised(lift), F.col("n_tokens") / tokens
-        rate, free = F.greatest(F.lit(float(least)), x), F.when(x >= least, share).otherwise(0.0)
-        sums = members.agg(F.sum(share * rate * (x - rate / 2)), *[F.sum(share * rate * a) for a in p], *[F.sum(free * a * b) for a in p for b in p]).first()
-        totals, matrix = np.array(sums[1 : len(p) + 1]), np.array(sums[len(p) + 1 :]).reshape(len(p), len(p))
-        return sums[0] - wanted @ lift + pull / 2 * wanted @ lift**2, totals - wanted + pull * wanted * lift, matrix + pull * np.diag(wanted)
-
-    lift = np.zeros(len(p))
-    value, slope, matrix = measured(lift) if tokens else (0.0, lift, np.eye(len(p)))
-    while np.max(np.abs(slope) / wanted) > tolerance:
-        step = -np.linalg.solve(matrix, slope)
-        gain, part = slope @ step, 1.0
-        while (there := measured(lift + part * step))[0] > value + 1e-4 * part * gain and part > 1e-6:
-            part /= 2
-        if part <= 1e-6:
-            break  # as near as the sums' precision allows
-        lift = lift + part * step
-        value, slope, matrix = there
-    rate = F.greatest(F.lit(float(least)), raised(lift)) if tokens else F.lit(1.0)
+    tokens = members.agg(F.sum("n_tokens")).first()[0] or 0
+    share = F.col("n_tokens") / F.lit(float(tokens or 1))
+
+    def totals(rate: Column, *more: Column) -> np.ndarray:
+        return np.array(members.agg(*[F.sum(share * rate * x) for x in p], *[F.sum(share * x) for x in more]).first())
+
+    rate = F.lit(1.0)
+    if tokens:
+        now, common = np.split(totals(rate, *[a * b for a in p for b in p]), [len(p)])
+        wanted = wanted * (size or max(now / wanted))
+        weights = np.linalg.inv(common.reshape(len(p), len(p)) + damping * np.diag(wanted))
+        moved = np.inf
+        while np.max(moved / wanted) > tolerance:
+            slope = weights @ (now - wanted)
+            step = reduce(lambda a, b: a + b, [x * float(v) for x, v in zip(p, slope, strict=True)])
+            rate = F.greatest(F.lit(float(least)), rate - step)
+            before, now = now, totals(rate)
+            moved = np.abs(now - before)
     membership = F.create_map(*[x for d, q in zip(domains, p, strict=True) for x in (F.lit(d), q)])
     return members.select("doc_id", "n_tokens", rate.alias("rate"), membership.alias("membership"))
 

@@ -59,38 +59,37 @@ def _random_part(value: Column, bits: Column, window: int) -> Column:
     """First and last position of the windows of a string whose entropy reaches ``bits``; (0, 0) if none does.
 
     With f(c) = c log2 c, a window of w characters has the entropy
-    log2 w - sum(f) / w.  As the window moves by one character, the counts of
-    the character that leaves and of the one that enters change by one, and
-    only their terms of the sum are replaced.
+    log2 w - sum(f) / w.  The count of every character travels along with the
+    window, as one letter of a string (A for none).  A move changes the counts of the
+    character that leaves and of the one that enters, and their terms of the sum.
     """
-    chars = F.split(value, "")
-    f = F.array(*[F.lit(c * math.log2(c) if c else 0.0) for c in range(window + 2)])
+    f = F.array(*[F.lit(c * math.log2(c) if c else 0.0) for c in range(window + 1)])
 
-    def count(inside, char):
-        return F.size(F.filter(inside, lambda x: x == char))
+    def slot(i):
+        return F.ascii(F.substring(value, i, 1)) - (ord("+") - 1)  # + has the lowest code of a candidate's characters
 
-    def step(acc, i):
-        inside = F.slice(chars, F.greatest(F.lit(1), i - window + 1), F.least(i - 1, F.lit(window - 1)))
-        entering = count(inside, F.get(chars, i - 1))
-        leaving = count(inside, F.get(chars, i - window - 1))
-        total = (
-            acc["total"]
-            + F.get(f, entering + 1) - F.get(f, entering)
-            - F.when(i > window, F.get(f, leaving + 1) - F.get(f, leaving)).otherwise(F.lit(0.0))
-        )
-        return F.struct(total.alias("total"), acc["first"].alias("first"), acc["last"].alias("last"), i.alias("i"))
+    def count(counts, at):
+        return F.ascii(F.substring(counts, at, 1)) - ord("A")
 
-    def marked(acc, i):
-        moved = step(acc, i)
-        high = (i >= window) & (F.lit(math.log2(window)) - moved["total"] / window >= bits)
+    def counted(acc, at, by):
+        n = count(acc["counts"], at)
+        return F.struct(
+            (acc["total"] + F.get(f, n + by) - F.get(f, n)).alias("total"),
+            F.overlay(acc["counts"], F.char(n + by + ord("A")), at, F.lit(1)).alias("counts"))
+
+    def step(acc, i):
+        """Judges the window that ends before character i, then moves it there."""
+        high = (i > window) & (F.lit(math.log2(window)) - acc["at"]["total"] / window >= bits)
+        left = F.when(i > window, counted(acc["at"], slot(i - window), -1)).otherwise(acc["at"])
         return F.struct(
-            moved["total"].alias("total"),
-            F.when(high & (acc["last"] == 0), i - window).otherwise(acc["first"]).alias("first"),
-            F.when(high, i).otherwise(acc["last"]).alias("last"),
+            F.when(i <= F.length(value), counted(left, slot(i), 1)).otherwise(acc["at"]).alias("at"),
+            F.when(high & (acc["last"] == 0), i - 1 - window).otherwise(acc["first"]).alias("first"),
+            F.when(high, i - 1).otherwise(acc["last"]).alias("last"),
         )
 
-    start = F.struct(F.lit(0.0).alias("total"), F.lit(0).alias("first"), F.lit(0).alias("last"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(value)), start, marked)
+    empty = F.struct(F.lit(0.0).alias("total"), F.lit("A" * (ord("z") - ord("+") + 1)).alias("counts"))
+    start = F.struct(empty.alias("at"), F.lit(0).alias("first"), F.lit(0).alias("last"))
+    return F.aggregate(F.sequence(F.lit(1), F.length(value) + 1), start, step, lambda acc: F.struct(acc["first"].alias("first"), acc["last"].alias("last")))
 
 
 def _within(candidates: str, pattern: str) -> Column:
