@@ -9,6 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tidemark.llm.components import components
 from tidemark.llm.exact_dedup import exact_duplicates
 from tidemark.llm.near_dedup import near_duplicates
 from tidemark.llm.passage_dedup import remove_repeated_passages
@@ -150,3 +151,19 @@ def test_near_copies_of_one_template_in_many_blocks(spark):
         rows.append((i, " ".join(copy)))
     result = near_duplicates(docs(spark, rows).repartition(5), block_rows=50)
     assert result.agg(F.countDistinct("component_id"), F.min("component_id"), F.count_if("kept")).first() == (1, 0, 1)
+
+
+def test_components_of_a_star_and_a_long_chain(spark):
+    star = [(1_000, i) for i in range(1_001, 3_000)]
+    chain = [(i + 1, i) for i in range(5_000, 5_200)]
+    links = spark.createDataFrame(star + chain + star[:5] + [(7, 7)], "a long, b long")
+    got = dict(components(links).collect())
+    assert got == {i: 1_000 for i in range(1_000, 3_000)} | {i: 5_000 for i in range(5_000, 5_201)}
+
+
+def test_texts_under_one_id_share_their_links(spark):
+    words = [f"w{i}" for i in range(200)]
+    first, second = " ".join(words), " ".join(reversed(words))
+    rows = [(1, first + " x"), (2, second + " x"), (5, first), (5, second), (5, second), (9, "other words")]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id, r.kept) for r in got) == [(1, 1, True), (2, 1, False)] + [(5, 1, False)] * 3 + [(9, 9, True)]

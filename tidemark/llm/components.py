@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.groups import group_values
 from tidemark.llm.lineage import checkpointed
 
 
@@ -23,6 +24,11 @@ def local_roots(n: int, a: np.ndarray, b: np.ndarray, root: np.ndarray | None =
     return root
 
 
+def _lowest(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every node a with its smallest neighbour ``low``, and every link with the ``low`` of its a."""
+    return group_values(links, "a", "b", "low", F.min("b"), F.min)
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest reachable node) for every node of the links (a, b).
 
@@ -30,22 +36,15 @@ def components(links: DataFrame) -> DataFrame:
     its larger neighbours, then its smaller ones and itself, to the smallest
     node it knows.  Both keep what is connected, and trees end up one step
     deep after a number of rounds that grows with the logarithm of their
-    size.  The joins of a
-    node with very many neighbours are sorted on disk, not held in memory.
+    size.  The neighbours of a very common node are spread over many tasks.
     """
     links = checkpointed(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct())
     state = None
     while True:
-        both = links.union(links.select("b", "a"))
-        lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        larger = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        larger = larger.distinct()
-        lowest = larger.groupBy("a").agg(F.min("b").alias("low"))
-        smaller = larger.join(lowest, "a")
-        links = checkpointed(
-            smaller.select(F.col("b").alias("a"), F.col("low").alias("b")).union(lowest.select("a", F.col("low").alias("b")))
-            .where("a <> b").distinct()
-        )
+        _, tied = _lowest(links.union(links.select("b", "a")))
+        larger = tied.where("b > a").select(F.col("b").alias("a"), F.least("low", "a").alias("b")).distinct()
+        lowest, tied = _lowest(larger)
+        links = checkpointed(tied.select(F.col("b").alias("a"), F.col("low").alias("b")).union(lowest).where("a <> b").distinct())
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             break

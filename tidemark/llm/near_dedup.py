@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import components, local_roots
+from tidemark.llm.groups import group_values
 from tidemark.llm.lineage import stored
 from tidemark.llm.shingles import mixed, shingle_sets, text_blocks
 
@@ -136,8 +137,8 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.85, id_col: str = "do
     smallest id reachable) and ``kept`` (whether that is the row's own).  Null
     or blank texts have no shingles and link with nothing.  Rows with a null id
     link with nothing else unless their set equals another's.  Rows that repeat
-    an id are judged one by one; other columns are not read; an empty input
-    gives no rows.
+    an id with other texts are linked with whatever one of them is linked with;
+    other columns are not read; an empty input gives no rows.
     """
     least = similarity - 5 * np.sqrt(similarity * (1 - similarity) / MINIMA) / (1 - 0.5**BITS)
 
@@ -162,8 +163,8 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.85, id_col: str = "do
     classes = all_docs.where("n_shingles > 0 AND doc_id IS NOT NULL").withColumn("place", F.row_number().over(in_class)).where("place = 1")
 
     bands = classes.select("doc_id", F.explode("keys").alias("key"))
-    shared = bands.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    members = bands.join(shared, "key").join(all_docs.select("doc_id", "packed").dropDuplicates(["doc_id"]), "doc_id")
+    _, shared = group_values(bands, "key", "doc_id", "n", F.count("*"), F.sum, where="n > 1")
+    members = shared.join(all_docs.select("doc_id", "packed").dropDuplicates(["doc_id", "packed"]), "doc_id")
 
     def estimate(table: pa.Table, first: np.ndarray) -> pa.Table:
         ids = table.column("doc_id").to_numpy()
@@ -180,7 +181,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.85, id_col: str = "do
     likely = _whole_groups(_in_blocks(members, F.col("key"), "n", block_rows).select("group", "doc_id", "packed"),
                            estimate, "a long, b long", 200_000, 16 << 20)
     clusters = components(likely)
-    sized = clusters.join(clusters.groupBy("component").agg(F.count("*").alias("n")), "component")
+    _, sized = group_values(clusters, "component", "node", "n", F.count("*"), F.sum)
     candidates = texts.join(sized.withColumnRenamed("node", "doc_id"), "doc_id")
 
     def confirm(table: pa.Table, first: np.ndarray) -> pa.Table:
