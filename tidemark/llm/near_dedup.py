@@ -163,8 +163,8 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.85, id_col: str = "do
     classes = all_docs.where("n_shingles > 0 AND doc_id IS NOT NULL").withColumn("place", F.row_number().over(in_class)).where("place = 1")
 
     bands = classes.select("doc_id", F.explode("keys").alias("key"))
-    _, shared = group_values(bands, "key", "doc_id", "n", F.count("*"), F.sum, where="n > 1")
-    members = shared.join(all_docs.select("doc_id", "packed").dropDuplicates(["doc_id", "packed"]), "doc_id")
+    shared = bands.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    members = bands.join(shared, "key").join(all_docs.select("doc_id", "packed").dropDuplicates(["doc_id", "packed"]), "doc_id")
 
     def estimate(table: pa.Table, first: np.ndarray) -> pa.Table:
         ids = table.column("doc_id").to_numpy()
