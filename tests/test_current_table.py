@@ -60,3 +60,16 @@ def test_running_the_daily_job_again_adds_nothing(spark, data_root, scratch):
     assert rows_of(table.merge_daily_changes(spark, folder, scratch)) == first
     log = snapshot_as_puts(read_table(spark, folder, "table_cells")).union(read_table(spark, folder, "cell_mutations").select(*[c.split()[0] for c in LOG.split(", ")]))
     assert rows_of(current_table.live_cells(spark, scratch)) == rows_of(latest_row_state(log))
+
+
+def test_a_merge_shuffles_the_table_once(spark, scratch):
+    """However large the table is, only the day's own changes are shuffled besides."""
+    log = spark.createDataFrame([(f"k{i}", i, "put", "cf1", "name", "x") for i in range(20)], LOG)
+    log.write.parquet(f"{scratch}/table")
+    day = log.where("seq < 2").withColumn("seq", F.col("seq") + 100)
+    rows = current_table.merged_rows(spark.read.schema(LOG).parquet(f"{scratch}/table"), day, 8)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    from_table = plan[:plan.index("FileScan")]
+    assert from_table.count("Exchange") == 1 and "hashpartitioning(bucket" in from_table
+    changed = rows.where(F.col("bucket") == current_table.CHANGED).collect()
+    assert sorted((r.row_key, r.old_seq, r.seq) for r in changed) == [("k0", 0, 100), ("k1", 1, 101)]

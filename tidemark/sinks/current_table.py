@@ -17,13 +17,15 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.cells import CELL, compacted_log, is_put
-from tidemark.sinks.files import batch_path, latest_batch, publish_batch, read_published
+from tidemark.operators.cells import CELL, cell_marks, compacted_log, is_live, is_put, needed_mutations, spread_deletes
+from tidemark.sinks.files import batch_path, latest_batch, publish_batch, read_published, rename
 
 LOG = "row_key string, seq long, op string, family string, qualifier string, value string"
 FILES = "bucket int, path string"
 CHANGES = "row_key string, family string, qualifier string, old_value string, old_seq long, value string, seq long"
 BUCKETS = 64
+#: Stands for a bucket where a merge writes the cells it changed.
+CHANGED = -1
 
 
 def _bucket(buckets: int) -> Column:
@@ -46,13 +48,24 @@ def live_cells(spark: SparkSession, table_dir: str) -> DataFrame:
     return _read(spark, sorted(_files(spark, table_dir).values())).where(is_put()).select(*CELL, "value", "seq")
 
 
-def changed_cells(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Cells whose live value or seq differs between two states, with both; a side without the cell is null."""
-    sides = before.where(is_put()).withColumn("new", F.lit(False)).union(after.where(is_put()).withColumn("new", F.lit(True)))
-    cell = F.struct("value", "seq")
-    both = sides.groupBy(*CELL).agg(F.max(F.when(~F.col("new"), cell)).alias("old"), F.max(F.when(F.col("new"), cell)).alias("now"))
-    return both.where(~F.col("old").eqNullSafe(F.col("now"))).select(
-        *CELL, F.col("old.value").alias("old_value"), F.col("old.seq").alias("old_seq"), "now.value", "now.seq")
+def merged_rows(before: DataFrame, log: DataFrame, buckets: int) -> DataFrame:
+    """The table's rows after a merge, each with its bucket, and every changed cell with both states in bucket `CHANGED`.
+
+    The log is compacted by itself first, so that a busy key brings few rows.
+    Then table and log are dealt out by bucket once; all that follows stays there.
+    The fixed number of parts keeps Spark from joining them to barely more than there are cores.
+    """
+    rows = before.withColumn("held", F.lit(True)).union(compacted_log(log).withColumn("held", F.lit(False)))
+    dealt = rows.withColumn("bucket", _bucket(buckets)).repartition(buckets, "bucket")
+    cell, part = F.struct("value", "seq"), ["bucket"]
+    old = F.max(F.when(F.col("held") & is_put(), cell)).alias("old")
+    marks = spread_deletes(cell_marks(dealt, part, old), part).withColumn("now", F.when(is_live(), cell))
+    change = F.when(~F.col("old").eqNullSafe(F.col("now")), F.struct(F.lit("change").alias("op"), "now.seq", "now.value"))
+    rows = marks.select("bucket", *CELL, "old", F.explode(F.concat(needed_mutations(), F.array(change))).alias("_m")).where("_m IS NOT NULL")
+    changed = F.col("_m.op") == "change"
+    return rows.select(
+        F.when(changed, CHANGED).otherwise(F.col("bucket")).alias("bucket"), *CELL, "_m.*",
+        F.when(changed, F.col("old.value")).alias("old_value"), F.when(changed, F.col("old.seq")).alias("old_seq"))
 
 
 def merge(spark: SparkSession, table_dir: str, changes: DataFrame, merge_id: int, buckets: int = BUCKETS) -> bool:
@@ -71,11 +84,11 @@ def merge(spark: SparkSession, table_dir: str, changes: DataFrame, merge_id: int
     touched = [r[0] for r in log.select(_bucket(buckets).alias("bucket")).distinct().collect()]  # at most one row per bucket
     before = _read(spark, [files[b] for b in sorted(touched) if b in files])
     target = f"{table_dir}/files/merge={merge_id}-{uuid.uuid4().hex}"
-    merged = compacted_log(before.union(log)).withColumn("bucket", _bucket(buckets))
-    merged.repartition("bucket").write.partitionBy("bucket").parquet(target)
+    merged_rows(before, log, buckets).write.partitionBy("bucket").parquet(target)
     filled = [r[0] for r in spark.read.parquet(target).select("bucket").distinct().collect()] if touched else []
     new = {b: f"{target}/bucket={b}" for b in filled}
-    publish_batch(changed_cells(before, _read(spark, sorted(new.values()))), f"{table_dir}/changes", merge_id)
+    if changes := new.pop(CHANGED, None):
+        rename(spark, changes, batch_path(f"{table_dir}/changes", merge_id))  # refused if an attempt before this one got so far
     now = spark.createDataFrame(sorted((files | new).items()), FILES)
     return publish_batch(now.coalesce(1), f"{table_dir}/versions", merge_id)
 
