@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from tidemark.llm.components import components
 from tidemark.llm.exact_dedup import exact_duplicates
 from tidemark.llm.near_dedup import near_duplicates
 from tidemark.llm.passage_dedup import remove_repeated_passages
+from tidemark.llm.shingles import batch_parts
 
 WORDS = [f"w{i}" for i in range(400)]
 #: Columns whose names the operators use themselves.
@@ -167,3 +169,12 @@ def test_texts_under_one_id_share_their_links(spark):
     rows = [(1, first + " x"), (2, second + " x"), (5, first), (5, second), (5, second), (9, "other words")]
     got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id, r.component_id, r.kept) for r in got) == [(1, 1, True), (2, 1, False)] + [(5, 1, False)] * 3 + [(9, 9, True)]
+
+
+def test_batches_are_read_in_parts_of_bounded_text():
+    texts = ["é" * 40] * 25 + [""] * 3 + ["x" * 500, ""]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], names=["id", "text"])
+    parts = list(batch_parts(batch, 100))
+    assert [row for p in parts for row in p.to_pylist()] == batch.to_pylist()
+    assert all(sum(map(len, p.column(1).to_pylist()[:-1])) < 100 for p in parts)
+    assert list(batch_parts(batch.slice(0, 0))) == []

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.components import components, local_roots
 from tidemark.llm.groups import group_values
 from tidemark.llm.lineage import stored
-from tidemark.llm.shingles import mixed, shingle_sets, text_blocks
+from tidemark.llm.shingles import batch_parts, mixed, shingle_sets, text_blocks
 
 #: Minima per document: 25 bands of 5 find a pair of similarity 0.85 with a chance of all but one in a million.
 MINIMA, BANDS, ROWS = 128, 25, 5
@@ -144,12 +144,11 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.85, id_col: str = "do
 
     def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for a, b in text_blocks(texts):
-                sets = shingle_sets(texts[a:b], words)
+            for part in batch_parts(batch):
+                sets = shingle_sets(part.column(1).to_pylist(), words)
                 made = [sketch(s) for s in sets]
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0)[a:b],
+                    part.column(0),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
                     pa.array([k.view(np.int64) for k, _ in made], pa.list_(pa.int64())),

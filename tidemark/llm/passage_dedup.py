@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import blake2b
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.shingles import batch_parts
+
 
 def line_runs(text: str, least_words: int) -> list[tuple[int, int, bytes]]:
     """The shortest runs of lines with ``least_words`` words or more: (first line, line after the last, digest) of each.
@@ -67,7 +70,7 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = 50, id_col: str
     documents of their own.  An empty input gives no rows.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in chain.from_iterable(map(batch_parts, batches)):
             rows = [(*doc, *run) for *doc, text in zip(*[c.to_pylist() for c in batch.columns], strict=True)
                     for run in line_runs(text, least_words)]
             names = [*docs_read[:-1], "begin", "end", "run"]

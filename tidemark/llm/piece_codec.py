@@ -17,7 +17,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import cached_property
 from itertools import chain, islice
 
 import numpy as np
@@ -60,6 +60,11 @@ class Vocabulary:
                 scores[piece], ids[piece] = model.get_score(i), i
         return cls(pieces, scores, ids, model.piece_to_id("<0x00>"))
 
+    @cached_property
+    def encoder(self) -> Encoder:
+        """Lives as long as a Python worker's copy of the vocabulary: later tasks find the units of earlier ones, other jobs get the memory back."""
+        return Encoder(self)
+
     def merged(self, text: str, least: int = 1) -> list[str]:
         """A short text's pieces: the best-scored pair merges first, the leftmost of equals, while more than ``least`` are left."""
         parts, low = list(text), float("-inf")
@@ -281,12 +286,6 @@ class Encoder:
         return out.astype(np.int32), np.cumsum(np.bincount(owner, minlength=units))
 
 
-@lru_cache(maxsize=1)
-def encoder_of(vocabulary: Vocabulary) -> Encoder:
-    """One encoder per Python worker, so that later tasks find the units of earlier ones."""
-    return Encoder(vocabulary)
-
-
 def decode_ids(vocabulary: Vocabulary, ids: list[int]) -> str:
     """The text of a list of ids; the space that encoding puts in front is taken off."""
     text = b"".join(map(vocabulary.pieces.__getitem__, ids)).decode("utf-8", "replace").replace(SPACE, " ")
@@ -308,7 +307,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoder_of(shared.value)
+        encoder = shared.value.encoder
         for batch in batches:
             for part in batch_parts(batch, block_chars):
                 texts = part.column(1).to_pylist()

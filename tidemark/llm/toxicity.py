@@ -23,7 +23,7 @@ from tidemark.llm.shingles import text_blocks
 PREFIXES = (4, 5, 6, 7, 8)
 BITS = 20
 LONGEST_WORD = 24
-BLOCK_CHARS = 2_000_000
+BLOCK_CHARS = 500_000
 
 _WORD_BYTE = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
