@@ -117,6 +117,11 @@ def test_repeated_passages_stay_once(spark):
     assert tuple(got[13])[2:] == ("x", 1, "y", 2, 3)
 
 
+def test_repeated_passages_are_cut_by_one_worker_per_task(spark):
+    rest = remove_repeated_passages(docs(spark, [(1, "a text"), (2, None)]))
+    assert rest._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_passages_of_short_lines_and_paragraphs_are_found_whole(spark):
     """Lines of 10 words between any neighbours, and two paragraphs of 40 words with a blank line between them."""
     rng, rows, want = random.Random(10), [], {}

@@ -103,11 +103,14 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = 50, id_col: str
     def rest(text, cuts):
         import pandas as pd
 
-        return pd.Series([t if t is None or c is None else without_lines(t, [(x["begin"], x["end"]) for x in c])
+        return pd.Series([None if c is None else without_lines(t, [(x["begin"], x["end"]) for x in c])
                           for t, c in zip(text, cuts, strict=True)], dtype=object)
 
+    # Otherwise Spark calls it once more for the filter below, in a second Python worker of each task.
+    rest = rest.asNondeterministic()
     # The row travels as one column, so no name of its own can clash.
     whole = docs.select(key.alias("_id"), F.xxhash64(text_col).alias("_mark"), F.struct("*").alias("doc")).join(repeated, ["_id", "_mark"], "left")
-    text = F.col("doc").getField(text_col)
-    changed = whole.select("doc", F.col("_repeated").isNull().alias("untouched"), rest(text, "_repeated").alias("rest"))
-    return changed.where(F.col("untouched") | F.col("rest").rlike(r"\S")).select(F.col("doc").withField(f"`{text_col}`", F.col("rest")).alias("doc")).select("doc.*")
+    text, untouched = F.col("doc").getField(text_col), F.col("_repeated").isNull()
+    changed = whole.select("doc", untouched.alias("untouched"), rest(F.when(~untouched, text), "_repeated").alias("rest"))
+    left = F.when(F.col("untouched"), text).otherwise(F.col("rest"))
+    return changed.where(F.col("untouched") | F.col("rest").rlike(r"\S")).select(F.col("doc").withField(f"`{text_col}`", left).alias("doc")).select("doc.*")
